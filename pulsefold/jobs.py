@@ -360,3 +360,402 @@ def quality_recommendations(spark, root, start=VALIDATION_START, end=VALIDATION_
     scores = V.quality_scores(res, rules)
     missing = V.missing_data_types(stats.select("data_type"), rules, spark)
     return V.recommendations(scores, stats, missing, rules, start, end)
+
+
+# ----- JSON values ---------------------------------------------------------
+
+def decode_values(spark, root, mode="analytics"):
+    """Stored values as JSON objects, in the analytics or the chart flavour."""
+    from pulsefold.operators.serving import decode_values as decode
+
+    return decode(_current(spark, root), mode)
+
+
+def extract_json_path(spark, root, path="generic.vo2MaxValue"):
+    """One value per reading by a dotted path through nested objects."""
+    from pulsefold.functions import jsonv as J
+
+    cur = _current(spark, root)
+    v = F.try_parse_json("value")
+    for step in path.split("."):
+        v = J.get(v, step)
+    text = F.when(v.isNull() | F.is_variant_null(v), F.lit(None)).otherwise(F.to_json(v))
+    return cur.select("user_id", "timestamp", "data_type", "metric_name", text.alias("extracted"))
+
+
+# ----- payloads ------------------------------------------------------------
+
+def _payloads(spark, root):
+    return read_table(spark, root, "payloads")
+
+
+def base_timestamp(spark, root):
+    """Each delivery's base time from its requested date text."""
+    from pulsefold.operators.shred import base_timestamps
+
+    return base_timestamps(_payloads(spark, root))
+
+
+def shred_payloads(spark, root, max_items=250):
+    """Every usable delivery turned into reading rows."""
+    from pulsefold.operators.shred import shred_payloads as shred
+
+    return shred(_payloads(spark, root), max_items)
+
+
+def _branch(name):
+    def job(spark, root, max_items=250):
+        from pulsefold.operators.shred import shred_branch
+
+        rows = shred_branch(_payloads(spark, root), name, max_items)
+        cols = ["user_id", "date", "data_type", "fetched_at", "timestamp", "metric_name", "value"]
+        return rows.select(*cols, "raw_data") if name == "value" else rows.select(*cols)
+    return job
+
+
+def shred_scalars(spark, root):
+    """Top-level scalar fields of object deliveries as one-key readings."""
+    return _branch("scalar")(spark, root)
+
+
+def shred_hrv_summary(spark, root):
+    """Nightly HRV summary fields of HRV deliveries."""
+    return _branch("hrv_summary")(spark, root)
+
+
+def shred_hrv_readings(spark, root):
+    """Individual HRV readings of HRV deliveries, indexed."""
+    return _branch("hrv_reading")(spark, root)
+
+
+def shred_sleep(spark, root):
+    """Sleep duration fields from nested summaries and the top level."""
+    return _branch("sleep")(spark, root)
+
+
+def shred_series(spark, root):
+    """Time-stamped samples from sample arrays (heart rate, stress, ...)."""
+    return _branch("series")(spark, root)
+
+
+def shred_list(spark, root, max_items=250):
+    """List deliveries: a count reading plus one reading per item."""
+    return _branch("list")(spark, root, max_items)
+
+
+def shred_scalar_payload(spark, root):
+    """Deliveries that are a bare number, text or boolean."""
+    return _branch("value")(spark, root)
+
+
+def shred_flat(spark, root):
+    """Object deliveries in the flat layout: bare key names and values."""
+    from pulsefold.operators.shred import shred_flat as flat
+
+    return flat(_payloads(spark, root))
+
+
+def flatten_json(spark, root):
+    """Every leaf value of every delivery with its path."""
+    from pulsefold.operators.documents import flatten_json as flatten
+
+    return flatten(_payloads(spark, root))
+
+
+def snake_case_keys(spark, root):
+    """camelCase metric names in snake_case."""
+    from pulsefold.operators.documents import snake_case_keys as snake
+
+    return snake(_readings(spark, root))
+
+
+def normalize_json_keys(spark, root):
+    """Every key of every delivery rewritten to snake_case at any depth."""
+    from pulsefold.operators.documents import normalize_json_keys as normalize
+
+    return normalize(_payloads(spark, root))
+
+
+def payload_coverage(spark, root, as_of="2026-09-28", days_back=7):
+    """Fetch grid: per account, recent day and data type, whether a payload landed."""
+    from pulsefold.operators.accounts import payload_coverage as coverage
+
+    return coverage(read_table(spark, root, "users"), _payloads(spark, root), as_of, days_back)
+
+
+def seed_metric_catalog(spark, root):
+    """The metric catalogue with any missing default entries added (and written)."""
+    from pulsefold.operators.accounts import seed_metric_catalog as seed
+    from pulsefold.session import run_dir
+    from pulsefold.sources.store import write_table
+
+    out = run_dir(spark, "metric_catalog")
+    write_table(seed(spark, read_table(spark, root, "metric_catalog")), out)
+    return spark.read.parquet(out)
+
+
+# ----- stores --------------------------------------------------------------
+
+def upsert_readings(spark, root):
+    """Compact landed readings to one current row per key, written by UTC date."""
+    from pulsefold.session import run_dir
+    from pulsefold.sources.store import read_readings_store, write_readings
+
+    out = run_dir(spark, "readings")
+    write_readings(R.current_readings(_readings(spark, root)), out)
+    return read_readings_store(spark, out)
+
+
+def ingest_payloads(spark, root):
+    """Shred landed deliveries and merge them into the readings store (written)."""
+    from pulsefold.operators.shred import rejected_payloads
+    from pulsefold.plans.ingest import ingest
+    from pulsefold.session import run_dir
+    from pulsefold.sources.store import read_readings_store, write_readings, write_table
+
+    out = run_dir(spark, "ingest")
+    payloads = _payloads(spark, root)
+    write_table(rejected_payloads(payloads), f"{out}/quarantine")
+    write_readings(ingest(_readings(spark, root), payloads), f"{out}/readings")
+    return read_readings_store(spark, f"{out}/readings")
+
+
+def upsert_daily_metrics(spark, root, as_of=AS_OF):
+    """Store one run's daily metrics in the long daily-metrics table (written)."""
+    from pulsefold.plans.refresh import upsert_daily_metrics as upsert
+    from pulsefold.session import run_dir
+    from pulsefold.sources.store import write_table
+
+    out = run_dir(spark, "detailed_metrics")
+    write_table(upsert(_readings(spark, root), read_table(spark, root, "detailed_metrics"), as_of), out)
+    return spark.read.parquet(out)
+
+
+def refresh_user_analytics(spark, root, as_of=AS_OF):
+    """Batch analytics run for all users and periods; stores metrics and documents."""
+    from pulsefold.plans.refresh import refresh_user_analytics as refresh
+    from pulsefold.plans.refresh import upsert_daily_metrics as upsert
+    from pulsefold.session import run_dir
+    from pulsefold.sources.store import write_table
+
+    out = run_dir(spark, "refresh")
+    readings = _readings(spark, root)
+    write_table(upsert(readings, read_table(spark, root, "detailed_metrics"), as_of), f"{out}/detailed_metrics")
+    write_table(refresh(readings, read_table(spark, root, "user_analytics"), as_of), f"{out}/user_analytics")
+    return spark.read.parquet(f"{out}/user_analytics")
+
+
+def backfill_user_analytics(spark, root, first="2026-06-08", last="2026-09-29"):
+    """Documents for every day of a date range in one job (written by as_of date)."""
+    from pulsefold.plans.refresh import backfill_documents
+    from pulsefold.session import run_dir
+
+    out = run_dir(spark, "backfill")
+    docs = backfill_documents(_readings(spark, root), first, last)
+    docs.withColumn("as_of_date", F.to_date("as_of")).write.mode("overwrite").partitionBy("as_of_date").parquet(out)
+    return spark.read.parquet(out).drop("as_of_date")
+
+
+def ingest_and_refresh(spark, root, as_of=AS_OF):
+    """Ingest deliveries, then refresh analytics only for users whose readings changed."""
+    from pulsefold.operators.shred import rejected_payloads
+    from pulsefold.plans.ingest import ingest, touched_users
+    from pulsefold.plans.refresh import refresh_user_analytics as refresh
+    from pulsefold.plans.refresh import upsert_daily_metrics as upsert
+    from pulsefold.session import run_dir
+    from pulsefold.sources.store import read_readings_store, write_readings, write_table
+
+    out = run_dir(spark, "cycle")
+    payloads = _payloads(spark, root)
+    merged = ingest(_readings(spark, root), payloads, flag_changes=True)
+    write_table(rejected_payloads(payloads), f"{out}/quarantine")
+    write_readings(merged, f"{out}/readings_flagged")
+    flagged = spark.read.parquet(f"{out}/readings_flagged")
+    store = flagged.drop("changed", "date")
+    users = touched_users(flagged)
+    write_table(users, f"{out}/touched_users")
+    users = spark.read.parquet(f"{out}/touched_users")
+    write_table(upsert(store, read_table(spark, root, "detailed_metrics"), as_of, users), f"{out}/detailed_metrics")
+    write_table(refresh(store, read_table(spark, root, "user_analytics"), as_of, users), f"{out}/user_analytics")
+    return spark.read.parquet(f"{out}/user_analytics")
+
+
+def validation_report(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):
+    """Validator run: report with statistics, scores and recommendations (written as JSON)."""
+    from pulsefold.plans.quality import validation_report as report_of
+    from pulsefold.session import run_dir
+
+    out = run_dir(spark, "validation_report")
+    report, failed = report_of(spark, _readings(spark, root), _rules(spark, root), start, end, user_id)
+    report.coalesce(1).write.mode("overwrite").json(f"{out}/report")
+    failed.select("ts_iso", "user_id", "data_type", "metric_name", "error_message", "value").write.mode("overwrite").json(f"{out}/errors")
+    return spark.read.schema(report.schema).json(f"{out}/report")
+
+
+def quality_scores_by_user(spark, root, start=VALIDATION_START, end=VALIDATION_END):
+    """Validation counts and quality scores for every user at once."""
+    from pulsefold.plans.quality import quality_scores_by_user as by_user
+
+    return by_user(_readings(spark, root), _rules(spark, root), start, end)
+
+
+# ----- dashboard -----------------------------------------------------------
+
+def _recent(spark, root, as_of, days_back, data_type=None):
+    cond = F.col("timestamp") >= R.minus_days(as_of, days_back)
+    if data_type is not None:
+        cond = cond & (F.col("data_type") == data_type)
+    return R.current_readings(_readings(spark, root).filter(cond), with_raw=False)
+
+
+def dashboard_metric_series(spark, root, data_type="steps", as_of=AS_OF, days_back=30):
+    """Chart data for one data type: recent readings as daily named series."""
+    from pulsefold.operators.serving import metric_series
+
+    return metric_series(_recent(spark, root, as_of, days_back, data_type), data_type)
+
+
+def steps_series(spark, root):
+    """Daily step series per user for charts."""
+    from pulsefold.operators import serving as SV
+
+    return SV.steps_series(_current(spark, root))
+
+
+def resting_hr_series(spark, root):
+    """Resting heart-rate chart points per user and day."""
+    from pulsefold.operators import serving as SV
+
+    return SV.resting_hr_series(_current(spark, root))
+
+
+def sleep_series(spark, root, hours=False):
+    """Sleep chart points: sleep time, overnight HRV, energy change, coded HRV status."""
+    from pulsefold.operators import serving as SV
+
+    return SV.sleep_series(_current(spark, root), hours)
+
+
+def stress_series(spark, root):
+    """Stress-level chart points from stress summaries."""
+    from pulsefold.operators import serving as SV
+
+    return SV.stress_series(_current(spark, root))
+
+
+def hrv_series(spark, root):
+    """HRV chart points: summary figures and individual readings."""
+    from pulsefold.operators import serving as SV
+
+    return SV.hrv_series(_current(spark, root))
+
+
+def numeric_series(spark, root):
+    """Generic chart points for all other data types."""
+    from pulsefold.operators import serving as SV
+
+    return SV.numeric_series(_current(spark, root))
+
+
+def partial_days(spark, root, min_intervals=80):
+    """Days whose step data is incomplete."""
+    from pulsefold.operators import serving as SV
+
+    return SV.partial_days(_current(spark, root), min_intervals)
+
+
+def steps_with_status(spark, root, min_intervals=80):
+    """Daily steps labelled complete or partial."""
+    from pulsefold.operators import serving as SV
+
+    return SV.steps_with_status(_current(spark, root), min_intervals)
+
+
+def available_metrics(spark, root, data_type="hrv", as_of=AS_OF, days_back=30):
+    """Chartable metric names per user in first-seen order; first three are defaults."""
+    from pulsefold.operators import serving as SV
+
+    series = SV.metric_series(_recent(spark, root, as_of, days_back, data_type), data_type, with_ts=True)
+    return SV.available_metrics(series, data_type)
+
+
+def metric_pivot(spark, root, data_type="hrv", as_of=AS_OF, days_back=30, metrics=None):
+    """Date-by-metric daily means for the chosen chart metrics (long form)."""
+    from pulsefold.operators import serving as SV
+
+    series = SV.metric_series(_recent(spark, root, as_of, days_back, data_type), data_type, with_ts=True)
+    chosen = metrics if metrics is not None else SV.available_metrics(series, data_type).filter("is_default")
+    return SV.metric_pivot(series, chosen)
+
+
+def _latest(spark, root, time_range):
+    from pulsefold.operators import serving as SV
+
+    return SV.latest_analytics(read_table(spark, root, "user_analytics"), time_range)
+
+
+def latest_analytics(spark, root, time_range="week"):
+    """Most recent stored analytics document per user for a period type."""
+    return _latest(spark, root, time_range)
+
+
+def overview_kpis(spark, root, time_range="week"):
+    """Headline figures per user from the latest document."""
+    from pulsefold.operators import serving as SV
+
+    return SV.overview_kpis(_latest(spark, root, time_range))
+
+
+def top_correlations(spark, root, time_range="week", k=5):
+    """The strongest metric correlations per user from the latest document."""
+    from pulsefold.operators import serving as SV
+
+    return SV.top_correlations(_latest(spark, root, time_range), k)
+
+
+def pct_change_table(spark, root, time_range="week"):
+    """Percent change of each metric from the latest document."""
+    from pulsefold.operators import serving as SV
+
+    return SV.pct_change_table(_latest(spark, root, time_range))
+
+
+def trend_table(spark, root, time_range="week"):
+    """Trend direction and significance of each metric from the latest document."""
+    from pulsefold.operators import serving as SV
+
+    return SV.trend_table(_latest(spark, root, time_range))
+
+
+# ----- streams -------------------------------------------------------------
+
+def _table_path(root, name):
+    from pulsefold.sources.tables import table_path
+
+    return table_path(root, name)
+
+
+def stream_ingest_payloads(spark, root):
+    """Streaming ingest of deliveries into the readings store."""
+    from pulsefold.session import run_dir
+    from pulsefold.streaming.ingest import stream_ingest
+
+    return stream_ingest(spark, _table_path(root, "payloads"), _readings(spark, root), run_dir(spark, "stream_ingest"))
+
+
+def stream_user_analytics(spark, root, as_of=AS_OF):
+    """Streaming refresh of documents for users who received readings."""
+    from pulsefold.session import run_dir
+    from pulsefold.streaming.analytics import stream_user_analytics as run
+
+    docs, _ = run(spark, _table_path(root, "readings"), _readings(spark, root), read_table(spark, root, "user_analytics"),
+                  read_table(spark, root, "detailed_metrics"), as_of, run_dir(spark, "stream_analytics"))
+    return docs
+
+
+def stream_heart_rate_hourly(spark, root, as_of=AS_OF):
+    """Streaming hourly heart-rate rollup inside the refresh horizon."""
+    from pulsefold.session import run_dir
+    from pulsefold.streaming.analytics import stream_heart_rate_hourly as run
+
+    return run(spark, _table_path(root, "readings"), _readings(spark, root), as_of, run_dir(spark, "stream_hourly"))

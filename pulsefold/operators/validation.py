@@ -134,27 +134,37 @@ def annotate(rows: DataFrame, rules: list[Rule]) -> DataFrame:
     ).otherwise(F.col("v"))
     s4 = s3.select(*base, "v0", "v", "ruled", "json_ok", "rule_key", "min_value", "max_value", "required",
                    "expected_types", checked.alias("checked"))
-    s4 = s4.select("*", J.kind(F.col("checked")).alias("checked_kind"))
-    is_null = F.col("checked").isNull() | F.is_variant_null(F.col("checked"))
+    s4 = s4.select("*", J.kind(F.col("checked")).alias("checked_kind"), J.number(F.col("checked")).alias("x"),
+                   (F.col("checked").isNull() | F.is_variant_null(F.col("checked"))).alias("is_null"))
     kind = F.col("checked_kind")
+    x = F.col("x")
     allowed = F.col("expected_types")
     type_ok = F.array_contains(allowed, kind) | ((kind == "bool") & F.array_contains(allowed, F.lit("int")))
-    type_msg = F.when(~is_null & (F.size(allowed) > 0) & ~type_ok,
-                      F.concat(F.lit("Value has incorrect type: "), kind))
-    x = J.number(F.col("checked"))
     shown = F.when(kind == "bool", F.when(x == 1, F.lit("True")).otherwise(F.lit("False"))).when(
         kind == "int", F.try_variant_get("checked", "$", "decimal(38,0)").cast("string")
     ).otherwise(float_text(x))
-    numeric = kind.isin("int", "float", "bool")
-    range_msg = F.when(numeric & F.col("min_value").isNotNull() & (x < F.col("min_value")),
-                       F.concat(F.lit("Value "), shown, F.lit(" is below minimum "), bound_text(F.col("min_value")))).when(
-        numeric & F.col("max_value").isNotNull() & (x > F.col("max_value")),
-        F.concat(F.lit("Value "), shown, F.lit(" exceeds maximum "), bound_text(F.col("max_value"))))
-    return s4.select(
+    s5 = s4.select(
         "*",
-        (F.col("rule_key").isNotNull() & F.col("required") & is_null).alias("fail_required"),
-        type_msg.alias("type_msg"),
+        F.when(~F.col("is_null") & (F.size(allowed) > 0) & ~type_ok,
+               F.concat(F.lit("Value has incorrect type: "), kind)).alias("type_msg"),
+        kind.isin("int", "float", "bool").alias("numeric"),
+        shown.alias("shown"),
+        bound_text(F.col("min_value")).alias("min_text"),
+        bound_text(F.col("max_value")).alias("max_text"),
+    )
+    numeric = F.col("numeric")
+    below = numeric & F.col("min_value").isNotNull() & (x < F.col("min_value"))
+    above = numeric & F.col("max_value").isNotNull() & (x > F.col("max_value"))
+    range_msg = F.when(below, F.concat(F.lit("Value "), F.col("shown"), F.lit(" is below minimum "), F.col("min_text"))).when(
+        above, F.concat(F.lit("Value "), F.col("shown"), F.lit(" exceeds maximum "), F.col("max_text")))
+    # spark_partition_id() is non-deterministic, which keeps later filters on
+    # these derived columns above this projection: without it the optimizer
+    # would substitute every derived expression into the filter condition.
+    return s5.select(
+        "*",
+        (F.col("rule_key").isNotNull() & F.col("required") & F.col("is_null")).alias("fail_required"),
         range_msg.alias("range_msg"),
+        F.spark_partition_id().alias("task_partition"),
     )
 
 
@@ -187,10 +197,9 @@ def verdicts(annotated: DataFrame) -> DataFrame:
               F.when(F.col("v").isNull() | F.is_variant_null("v"), F.lit(None)).otherwise(F.to_json("v")))
         .otherwise(_checked_text())
     )
-    return annotated.select(
-        "user_id", "timestamp", "data_type", "metric_name",
-        msg.isNull().alias("is_valid"), msg.alias("error_message"), value.alias("value"),
-    )
+    out = annotated.select("user_id", "timestamp", "data_type", "metric_name", msg.alias("error_message"), value.alias("value"))
+    return out.select("user_id", "timestamp", "data_type", "metric_name",
+                      F.col("error_message").isNull().alias("is_valid"), "error_message", "value")
 
 
 def validate_readings(rows: DataFrame, rules: list[Rule]) -> DataFrame:
