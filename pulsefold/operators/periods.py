@@ -158,8 +158,17 @@ def analytics_documents(presence: DataFrame, daily: DataFrame, keys: list[str])
     least one reading; a user with readings but no daily metric gets ``{}``.
     Entries are gathered as (key, variant) pairs; each group is bounded by the
     fixed number of statistic keys.
+
+    The daily frame and the per-metric statistics feed six branches, so both
+    are checkpointed once to the shared checkpoint folder (reliable, and the
+    lineage back to the readings scan is cut) instead of being recomputed
+    by every branch.
     """
-    stats = metric_stats(daily, keys)
+    from pulsefold.session import shared_dir
+
+    shared_dir(daily.sparkSession)
+    daily = daily.checkpoint(eager=True)
+    stats = metric_stats(daily, keys).checkpoint(eager=True)
     group = [*keys, "user_id"]
 
     def entry(key_col, value_col):

@@ -114,9 +114,17 @@ def user_analytics_documents(readings: DataFrame, as_of, periods=R.PERIODS, curr
 
 
 def period_stats(readings: DataFrame, as_of, periods=R.PERIODS, current: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(daily frame, per-metric statistics) for every window."""
+    """(daily frame, per-metric statistics) for every window.
+
+    The daily frame is checkpointed (shared folder) because statistics and
+    correlations both read it.
+    """
+    from pulsefold.session import shared_dir
+
     pdays = period_days(readings, as_of, periods, current)
-    return pdays.daily, P.metric_stats(pdays.daily, WINDOW_KEYS)
+    shared_dir(readings.sparkSession)
+    daily = pdays.daily.checkpoint(eager=True)
+    return daily, P.metric_stats(daily, WINDOW_KEYS)
 
 
 def daily_metrics_long(daily: DataFrame, keys: list[str]) -> DataFrame:
