@@ -331,7 +331,7 @@ def validation_summary(spark, root, start=VALIDATION_START, end=VALIDATION_END,
 
 def validation_errors(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):
     """Every reading that failed validation, with ISO time, message and value."""
-    return V.errors(_results(spark, root, start, end, user_id))
+    return V.errors(_results(spark, root, start, end, user_id), materialize=True)
 
 
 def quality_scores(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):

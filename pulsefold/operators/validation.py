@@ -197,7 +197,8 @@ def verdicts(annotated: DataFrame) -> DataFrame:
               F.when(F.col("v").isNull() | F.is_variant_null("v"), F.lit(None)).otherwise(F.to_json("v")))
         .otherwise(_checked_text())
     )
-    out = annotated.select("user_id", "timestamp", "data_type", "metric_name", msg.alias("error_message"), value.alias("value"))
+    out = annotated.select("user_id", "timestamp", "data_type", "metric_name", msg.alias("error_message"), value.alias("value"),
+                           F.spark_partition_id().alias("task_partition"))
     return out.select("user_id", "timestamp", "data_type", "metric_name",
                       F.col("error_message").isNull().alias("is_valid"), "error_message", "value")
 
@@ -222,8 +223,21 @@ def select_checked_value(rows: DataFrame, rules: list[Rule]) -> DataFrame:
     return a.select("user_id", "timestamp", "data_type", "metric_name", "rule_key", _checked_text().alias("checked"))
 
 
+def _annotated(rows: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Annotated rows, checkpointed to the shared folder before any filter.
+
+    Filtering straight on the derived columns makes the optimizer inline
+    every derived expression into the filter; reading them back from the
+    checkpoint keeps each expression evaluated once per row.
+    """
+    from pulsefold.session import shared_dir
+
+    shared_dir(rows.sparkSession)
+    return annotate(rows, rules).checkpoint(eager=True)
+
+
 def _checked_rows(rows, rules):
-    return annotate(rows, rules).filter(F.col("ruled") & F.col("json_ok") & F.col("rule_key").isNotNull())
+    return _annotated(rows, rules).filter(F.col("ruled") & F.col("json_ok") & F.col("rule_key").isNotNull())
 
 
 def check_required(rows: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -351,8 +365,13 @@ def recommendations(scores: DataFrame, stats: DataFrame, missing: DataFrame, rul
     return ranked.select(F.row_number().over(whole.orderBy("grp", "data_type")).cast("int").alias("seq"), "message")
 
 
-def errors(results: DataFrame) -> DataFrame:
+def errors(results: DataFrame, materialize: bool = False) -> DataFrame:
     """Every failed reading with its ISO-8601 time, message and value."""
+    if materialize:
+        from pulsefold.session import shared_dir
+
+        shared_dir(results.sparkSession)
+        results = results.checkpoint(eager=True)
     return results.filter(~F.col("is_valid")).select(
         "user_id", "data_type", "metric_name", "timestamp", iso_utc(F.col("timestamp")).alias("ts_iso"),
         "error_message", "value",

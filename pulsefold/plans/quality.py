@@ -16,8 +16,12 @@ def validation_report(spark: SparkSession, readings: DataFrame, rules: list[V.Ru
     is assembled from them; the failed rows stay a distributed frame and are
     written beside the report rather than nested into one row.
     """
+    from pulsefold.session import shared_dir
+
     rows = scan_date_range(readings, start, end, user_id)
-    results = V.validate_readings(rows, rules)
+    shared_dir(spark)
+    # Verdicts feed five branches: compute them once, reliably, in the shared folder.
+    results = V.validate_readings(rows, rules).checkpoint(eager=True)
     stats = V.type_stats(results)
     scores = V.quality_scores(results, rules)
     missing = V.missing_data_types(stats.select("data_type"), rules, spark)
