@@ -142,9 +142,13 @@ def centre_links(distinct: DataFrame, distance: int) -> DataFrame:
     counts if some fingerprint is nearer than that, and all are linked with it.
     """
     reach, short = -(-distance // 2), distance // 2
-    every = list(range(BITS))
-    points = F.array(*(F.struct(F.lit(f).alias("f"), F.lit(f in near).alias("near")) for near in [set(flips(every, short))] for f in flips(every, reach)))
-    around = distinct.select("bits", F.inline(points)).select("bits", F.col("bits").bitwiseXOR(F.col("f")).alias("point"), "near")
+    around = distinct.select("bits", F.col("bits").alias("point"), F.lit(0).alias("next"), F.lit(0).alias("changed"))
+    for _ in range(reach):  # change one bit further on, or none from here on
+        step = around.select("*", F.explode(F.sequence("next", F.lit(BITS))).alias("bit"))
+        changed = F.col("bit") < BITS
+        point = F.when(changed, F.col("point").bitwiseXOR(F.expr("shiftleft(1L, bit)"))).otherwise(F.col("point"))
+        around = step.select("bits", point.alias("point"), F.least(F.col("bit") + 1, F.lit(BITS)).alias("next"), (F.col("changed") + changed.cast("int")).alias("changed"))
+    around = around.select("bits", "point", (F.col("changed") <= short).alias("near"))
     centres = around.groupBy("point").agg(F.min(F.when(F.col("near"), F.col("bits"))).alias("centre"), F.count("*").alias("n")).where("n > 1 and centre is not null")
     return around.join(centres, "point").where("bits <> centre").select(F.col("bits").alias("a"), F.col("centre").alias("b")).distinct()
 

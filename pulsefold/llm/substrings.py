@@ -112,7 +112,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """
     place = lambda: F.struct("id", "start")
     parsed = _phrase_rows(docs, window)
-    again = parsed.groupBy("anchor").count().where("count > 1").select("anchor")
+    again = stored(parsed.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     known = stored(parsed.join(again, "anchor", "left_semi"), "phrases")
     first = stored(known.groupBy("anchor", "phrase").agg(F.min(place()).alias("first"), F.max("windows").alias("windows")), "first-phrases")
     factors = known.join(first.select("anchor", "phrase", "first"), ["anchor", "phrase"]).where(~place().eqNullSafe(F.col("first"))).select("id", "start", "windows")
