@@ -75,10 +75,12 @@ def is_object(v) -> Column:
 def number(v) -> Column:
     """The number a value holds, as Python's float() reads it.
 
-    JSON numbers, booleans (1.0 / 0.0) and numeric text convert; null, objects,
-    arrays and other text give null.
+    JSON numbers, booleans (1.0 / 0.0) and decimal text convert; null, objects,
+    arrays and other text give null, also text that only Java reads as a number
+    ("12d") and names of non-finite values ("NaN").
     """
-    return F.try_variant_get(_c(v), "$", "double")
+    text = F.try_variant_get(_c(v), "$", "string")
+    return F.when(~text.rlike(r"(?i)[0-9.][df]\s*$|nan|inf|0x"), F.try_variant_get(_c(v), "$", "double"))
 
 
 def integer(v) -> Column:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 
 def float_text(x: Column) -> Column:
-    """Python ``repr`` of a float for ordinary magnitudes: 29.5, 30.0, 0.25."""
+    """Shortest decimal form of a float, without an exponent: 29.5, 30.0, 0.0005."""
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e16))
     return F.when(x.isNull(), F.lit(None)).when(
         whole, F.concat(F.format_string("%d", x.cast("bigint")), F.lit(".0"))
+    ).when(
+        x.cast("string").contains("E") & (F.abs(x) < F.lit(1e16)),
+        F.regexp_replace(x.cast("string").try_cast("decimal(38,20)").cast("string"), "0+$", ""),
     ).otherwise(x.cast("string"))
 
 

@@ -483,6 +483,22 @@ def payload_coverage(spark, root, as_of="2026-09-28", days_back=7):
     return coverage(read_table(spark, root, "users"), _payloads(spark, root), as_of, days_back)
 
 
+def register_users(spark, root, requested, run_at=AS_OF):
+    """Register the addresses in ``requested`` (column email); write the users table and read it back.
+
+    Returns (users after the run, id of every requested address in the written table).
+    """
+    from pulsefold.operators.accounts import account_ids
+    from pulsefold.operators.accounts import register_users as register
+    from pulsefold.session import run_dir
+    from pulsefold.sources.store import write_table
+
+    out = run_dir(spark, "users")
+    write_table(register(read_table(spark, root, "users"), requested, run_at), out)
+    after = spark.read.parquet(out)
+    return after, account_ids(after, requested)
+
+
 def seed_metric_catalog(spark, root):
     """The metric catalogue with any missing default entries added (and written)."""
     from pulsefold.operators.accounts import seed_metric_catalog as seed
@@ -494,6 +510,20 @@ def seed_metric_catalog(spark, root):
     return spark.read.parquet(out)
 
 
+def respiration_daily(spark, root):
+    """Average breathing rate per user and day, awake and asleep."""
+    from pulsefold.operators.daily import respiration_daily as respiration
+
+    return respiration(R.current_readings(_readings(spark, root).where("data_type = 'respiration'"), with_raw=False))
+
+
+def sleep_stage_breakdown(spark, root):
+    """Nightly light, REM, awake and deep sleep in hours, from the newest delivery of each night."""
+    from pulsefold.operators.shred import sleep_stages
+
+    return sleep_stages(read_table(spark, root, "payload_archive"))
+
+
 # ----- stores --------------------------------------------------------------
 
 def upsert_readings(spark, root):
@@ -727,7 +757,7 @@ def trend_table(spark, root, time_range="week"):
     return SV.trend_table(_latest(spark, root, time_range))
 
 
-# ----- streams -------------------------------------------------------------
+# ----- streams: ``out`` is the folder that a restarted stream resumes from; without it, each run is new -----
 
 def _table_path(root, name):
     from pulsefold.sources.tables import table_path
@@ -735,27 +765,27 @@ def _table_path(root, name):
     return table_path(root, name)
 
 
-def stream_ingest_payloads(spark, root):
+def stream_ingest_payloads(spark, root, out=None):
     """Streaming ingest of deliveries into the readings store."""
     from pulsefold.session import run_dir
     from pulsefold.streaming.ingest import stream_ingest
 
-    return stream_ingest(spark, _table_path(root, "payloads"), _readings(spark, root), run_dir(spark, "stream_ingest"))
+    return stream_ingest(spark, _table_path(root, "payloads"), _readings(spark, root), out or run_dir(spark, "stream_ingest"))
 
 
-def stream_user_analytics(spark, root, as_of=AS_OF):
+def stream_user_analytics(spark, root, as_of=AS_OF, out=None):
     """Streaming refresh of documents for users who received readings."""
     from pulsefold.session import run_dir
     from pulsefold.streaming.analytics import stream_user_analytics as run
 
     docs, _ = run(spark, _table_path(root, "readings"), _readings(spark, root), read_table(spark, root, "user_analytics"),
-                  read_table(spark, root, "detailed_metrics"), as_of, run_dir(spark, "stream_analytics"))
+                  read_table(spark, root, "detailed_metrics"), as_of, out or run_dir(spark, "stream_analytics"))
     return docs
 
 
-def stream_heart_rate_hourly(spark, root, as_of=AS_OF):
+def stream_heart_rate_hourly(spark, root, as_of=AS_OF, out=None):
     """Streaming hourly heart-rate rollup inside the refresh horizon."""
     from pulsefold.session import run_dir
     from pulsefold.streaming.analytics import stream_heart_rate_hourly as run
 
-    return run(spark, _table_path(root, "readings"), _readings(spark, root), as_of, run_dir(spark, "stream_hourly"))
+    return run(spark, _table_path(root, "readings"), _readings(spark, root), as_of, out or run_dir(spark, "stream_hourly"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions import jsonv as J
+from pulsefold.operators.readings import first_reading_per_day
 
 #: Data types that feed the daily metrics.
 DAILY_TYPES = ["steps", "heart_rate", "resting_hr", "sleep", "stress", "hrv", "body_battery", "spo2"]
@@ -216,3 +217,21 @@ def daily_metrics_wide(daily: DataFrame, keys: list[str] | None = None) -> DataF
     """Project the daily frame to the fourteen metric columns in order."""
     keys = list(keys or [])
     return daily.select(*keys, "user_id", "date", *DAILY_METRICS)
+
+
+def respiration_daily(readings: DataFrame) -> DataFrame:
+    """Breaths per minute while awake and asleep, per user and day.
+
+    The day's first reading of each of the two averages counts.  Its number stands
+    under the metric's own key, or under ``value`` where a reading was corrected.
+    """
+    keys = {"waking": "avgWakingRespirationValue", "sleeping": "avgSleepRespirationValue"}
+    rows = readings.where(F.col("data_type") == "respiration").where(F.col("metric_name").isin(*(f"respiration.{k}" for k in keys.values())))
+    first = first_reading_per_day(rows).select("user_id", "date", "metric_name", J.parse_value(F.col("value")).alias("v"))
+
+    def figure(key: str) -> Column:
+        chosen = F.when(J.truthy(J.get("v", key)), J.number(J.get("v", key))).when(J.truthy(J.get("v", "value")), J.number(J.get("v", "value")))
+        return F.max(F.when(F.col("metric_name") == f"respiration.{key}", chosen))
+
+    days = first.groupBy("user_id", "date").agg(*(figure(key).alias(name) for name, key in keys.items()))
+    return days.where("waking is not null or sleeping is not null")

@@ -55,7 +55,7 @@ def metric_stats(daily: DataFrame, keys: list[str]) -> DataFrame:
         F.max_by("value", "date").alias("last_value"),
     )
     has_trend = F.col("n") >= MIN_TREND_POINTS
-    constant = F.col("syy") <= 0
+    constant = F.col("min_value") == F.col("max_value")
     r = F.when(constant, F.lit(0.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
     slope = F.when(constant, F.lit(0.0)).otherwise(F.col("sxy") / F.col("sxx"))
@@ -117,6 +117,7 @@ def _pair_sums(daily: DataFrame, keys: list[str]) -> DataFrame:
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
     )
 
 
@@ -128,7 +129,7 @@ def correlation_matrix(daily: DataFrame, stats: DataFrame, keys: list[str], min_
     grid = present.withColumnRenamed("metric", "metric1").join(
         present.withColumnRenamed("metric", "metric2"), [*keys, "user_id"]
     )
-    r = pearson(F.col("cnt"), F.col("sxx"), F.col("syy"), F.col("sxy"), min_periods)
+    r = pearson(F.col("cnt"), F.col("varies"), F.col("sxx"), F.col("syy"), F.col("sxy"), min_periods)
     sums = _pair_sums(daily, keys).withColumn(
         "correlation", F.when((F.col("m1") == F.col("m2")) & r.isNotNull(), F.lit(1.0)).otherwise(r)
     )

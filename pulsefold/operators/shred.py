@@ -75,7 +75,8 @@ def _sample_time(e0: Column) -> Column:
         x > 1e9, F.timestamp_micros(F.round(x * 1000000.0).cast("bigint"))
     )
     from_text = F.regexp_replace(text, "Z", "+00:00").try_cast("timestamp")
-    return F.when(is_num, from_num).when(s == "STRING", from_text)
+    dated = text.rlike(r"^\s*\d{4}-\d{2}-\d{2}")  # a clock time alone would get today's date
+    return F.when(is_num, from_num).when((s == "STRING") & dated, from_text)
 
 
 def delivery_rows(payloads: DataFrame, max_items: int = MAX_LIST_ITEMS) -> DataFrame:
@@ -263,3 +264,25 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
     bt = base_time(F.col("date"))
     reason = F.when(bt.isNull(), F.lit("unusable date")).when(F.try_parse_json("payload").isNull(), F.lit("invalid JSON"))
     return src.select(*DELIVERY, "payload", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def sleep_stages(payloads: DataFrame) -> DataFrame:
+    """Hours of light, REM, awake and deep sleep per user and night.
+
+    Of a night's deliveries only the newest usable one counts; older ones fill no
+    gaps.  A stage is read from the nested summary, else from the top level.
+    """
+    fields = {"light_sleep": "lightSleepSeconds", "rem_sleep": "remSleepSeconds", "awake": "awakeSleepSeconds", "deep_sleep": "deepSleepSeconds"}
+    found = payloads.where(F.col("data_type") == "sleep").select("user_id", F.to_date(base_time(F.col("date"))).alias("date"), "fetched_at", "payload", F.try_parse_json("payload").alias("doc"))
+    usable = found.where(F.col("date").isNotNull() & F.schema_of_variant("doc").startswith("OBJECT"))
+
+    def hours(field: str) -> Column:
+        at = lambda path: F.try_variant_get("doc", path, "variant")
+        held = lambda v: v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(True))
+        number = lambda v: F.when(F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|DECIMAL|FLOAT|INT|SMALLINT|TINYINT)"), F.try_variant_get(v, "$", "double"))
+        nested, top = at(f"$.dailySleepDTO.{field}"), at(f"$.{field}")
+        return F.when(held(nested), number(nested)).otherwise(number(top)) / 3600
+
+    stages = usable.select("user_id", "date", F.struct("fetched_at", "payload", *(hours(f).alias(c) for c, f in fields.items())).alias("night"))
+    newest = stages.groupBy("user_id", "date").agg(F.max("night").alias("night")).select("user_id", "date", *(f"night.{c}" for c in fields))
+    return newest.where(F.coalesce(*fields).isNotNull())

@@ -39,7 +39,7 @@ def window_table(as_of, periods=R.PERIODS) -> Column:
             F.lit(name).alias("time_range"),
             F.lit((as_of_dt - dt.timedelta(days=days)).date()).alias("start_date"),
             F.lit(as_of_dt.date()).alias("end_date"),
-            F.lit(as_of_dt - dt.timedelta(days=days)).cast("timestamp").alias("lo"),
+            R._ts(as_of_dt - dt.timedelta(days=days)).alias("lo"),
         )
         for name, days in periods
     ])
@@ -50,7 +50,7 @@ def windowed_rows(readings: DataFrame, as_of, periods=R.PERIODS, current: bool =
     as_of_dt = to_datetime(as_of)
     widest = max(days for _, days in periods)
     lo = as_of_dt - dt.timedelta(days=widest)
-    rows = readings.filter((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") <= F.lit(as_of_dt)))
+    rows = readings.filter((F.col("timestamp") >= R._ts(lo)) & (F.col("timestamp") <= R._ts(as_of_dt)))
     return R.current_readings(rows, with_raw=False) if current else rows
 
 

@@ -23,6 +23,7 @@ VALIDATION_RULES = (
 TABLES = {
     "readings": READINGS,
     "payloads": PAYLOADS,
+    "payload_archive": PAYLOADS,
     "users": USERS,
     "detailed_metrics": DETAILED_METRICS,
     "user_analytics": USER_ANALYTICS,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold import schemas
+from pulsefold.session import configure
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,8 +18,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its explicit schema.
 
     The schema is given rather than inferred so that a scan never touches
-    file footers for inference, and a column type drift fails loudly.
+    file footers for inference, and a column type drift fails loudly.  The
+    session gets the settings that every job relies on (UTC days above all).
     """
+    configure(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 

@@ -71,6 +71,7 @@ def test_validation_report_row(spark, root):
     assert rep.recommendations
 
 
-def test_hourly_rollup_counts_nulls(spark, root):
+def test_hourly_rollup_counts_every_sample(spark, root):
     hr = jobs.heart_rate_hourly(spark, root)
-    assert hr.filter(F.col("samples") < 1).count() == 0
+    rows = jobs.upsert_readings(spark, root).filter("data_type = 'heart_rate' and metric_name = 'heart_rate.heartRate'")
+    assert hr.agg(F.sum("samples")).first()[0] == rows.count() > 0

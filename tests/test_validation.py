@@ -75,7 +75,7 @@ def test_custom_check_reports_errors(spark):
             raise ValueError("boom")
         return True, None
 
-    out = {r.metric_name: r for r in V.check_custom(batch(spark), RULES, check).collect()}
-    assert out["heart_rate.restingHeartRate"].is_valid in (True, False)
-    bad = [r for r in out.values() if not r.is_valid]
-    assert all(r.error_message.startswith("Custom validation error") for r in bad)
+    rows = V.check_custom(batch(spark), RULES, check).collect()
+    failed = [r.error_message for r in rows if not r.is_valid]
+    assert len(rows) > len(failed) == sum('":29}' in (v or "") for _, _, v, _ in CASES)
+    assert all(m.startswith("Custom validation error") and "boom" in m for m in failed)
