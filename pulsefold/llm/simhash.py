@@ -116,11 +116,12 @@ def links(distinct: DataFrame, distance: int, sample_rows: int = 2_000, bucket:
     the distance away.  Two fingerprints share such a point exactly if they are
     within the distance, so the point links them and nothing else.
     """
-    rows = distinct.count()
+    rows = max(1, distinct.count())
     chosen = distinct.orderBy(F.xxhash64("bits"), "bits").limit(sample_rows).toPandas()["bits"].to_numpy(np.int64)
+    chosen = chosen if len(chosen) else np.zeros(1, np.int64)
     plans = []
     for parts in range(1, distance + 2):
-        groups = bit_partitions(chosen, parts) if len(chosen) else [[*range(BITS)]]
+        groups = bit_partitions(chosen, parts)
         plans.append((*allocate(chosen, groups, distance, rows), groups))
     _, thresholds, groups = min(plans, key=lambda p: p[0])
     used = [(i, mask(g), flips(g, t)) for i, (g, t) in enumerate(zip(groups, thresholds)) if t >= 0]
