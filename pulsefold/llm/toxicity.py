@@ -118,14 +118,14 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, float(self.document @ self.evidence(marginals))))))
 
 
-def telling_features(texts: list[Words], toxic: list[bool], purity: float = 0.98, alike: int = 20) -> np.ndarray:
+def telling_features(texts: list[bytes], toxic: list[bool], purity: float = 0.98, alike: int = 20) -> np.ndarray:
     """Word features that tell toxic documents from others.
 
     Nearly all documents with such a feature are toxic, and more of them than chance
     would give any of so many features.  Features that ``alike`` others share all
     their documents with come from copies of one text, and say nothing.
     """
-    own = [np.unique(t.features[:, :-1]) for t, y in zip(texts, toxic) if y]
+    own = [np.unique(Words([t]).features[:, :-1]) for t, y in zip(texts, toxic) if y]
     if not own:
         return np.zeros(0, np.uint64)
     found, count = np.unique(np.concatenate(own), return_counts=True)
@@ -135,8 +135,7 @@ def telling_features(texts: list[Words], toxic: list[bool], purity: float = 0.98
     clean = np.zeros(len(found), np.int64)
     for text, y in zip(texts, toxic):
         if not y and len(found):
-            at = np.minimum(np.searchsorted(found, text.features), len(found) - 1)
-            clean[np.unique(at[found[at] == text.features])] += 1
+            clean += np.isin(found, Words([text]).features)
     found = found[count >= purity * (count + clean)]
     holders = np.zeros(len(found), np.uint64)
     for i, features in enumerate(own):
@@ -152,24 +151,23 @@ def train(texts: list[bytes], toxic: list[bool], epochs: int = 15, rate: float =
     others are not.  The field learns from stretches of words around them and from
     stretches of the other documents.
     """
-    words = [Words([t]) for t in texts]
-    telling = telling_features(words, toxic)
+    telling = telling_features(texts, toxic)
     random = np.random.default_rng(seed)
     rows, tags = [], []
-    for own, bad in zip(words, toxic):
+    for own, bad in zip((Words([t]) for t in texts), toxic):
         if (n := len(own.features)) < stretch:
             continue
         marked = np.isin(own.features, telling).any(axis=1) if bad else np.zeros(n, bool)
+        buckets = own.buckets().astype(np.int32)
         for c in np.flatnonzero(marked)[:8] if marked.any() else random.integers(n, size=2):
             start = max(0, min(c - stretch // 2, n - stretch))
-            rows.append((own, start))
+            rows.append(buckets[start : start + stretch].copy())
             tags.append(marked[start : start + stretch])
     share = (sum(toxic) + 0.5) / (len(toxic) + 1)
     model = ToxicityModel(np.zeros(1 << BUCKET_BITS), np.ones((2, 2)), np.array([math.log(share / (1 - share)), 0.0, 0.0]))
     if not any(t.any() for t in tags):
         return model
-    buckets = {id(own): own.buckets() for own, _ in rows}
-    index, target = np.array([buckets[id(own)][a : a + stretch] for own, a in rows]), np.array(tags, float)
+    index, target = np.array(rows), np.array(tags, float)
     values, index = np.unique(index, return_inverse=True)
     index = index.reshape(len(rows), stretch, -1)
     lacking, change = values == 0, np.zeros((2, 2))
@@ -196,7 +194,7 @@ def train(texts: list[bytes], toxic: list[bool], epochs: int = 15, rate: float =
     model.weights[0] = 0.0
     model.weights[values] = weights
     model.change = np.exp(change)
-    model.document = logistic(np.array([e for i in range(0, len(texts), 500) for e in model.read(texts[i : i + 500])]), np.array(toxic, float))
+    model.document = logistic(np.array([e for i in range(0, len(texts), 100) for e in model.read(texts[i : i + 100])]), np.array(toxic, float))
     return model
 
 
