@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +46,8 @@ class Interval:
 class Join:
     """Links within and between two blocks: how many each vector has, and which vectors they join."""
 
-    def __init__(self, size: int, threshold: float) -> None:
+    def __init__(self, copies: np.ndarray, threshold: float) -> None:
+        size, self.copies = len(copies), copies
         self.threshold, self.reach = threshold, float(np.sqrt(max(0.0, 2 - 2 * threshold)))
         self.links, self.parent = np.zeros(size, np.int64), np.arange(size)
 
@@ -68,9 +69,9 @@ class Join:
         if not same and gap @ gap > self.reach**2 + SLACK:
             return
         if np.linalg.norm(a.centre - b.centre) + a.radius + b.radius < self.reach - SLACK:
-            self.links[a.rows] += len(b.rows) - same
+            self.links[a.rows] += self.copies[b.rows].sum() - same * self.copies[a.rows]
             if not same:
-                self.links[b.rows] += len(a.rows)
+                self.links[b.rows] += self.copies[a.rows].sum()
             self.unite(a.rows[0], a.rows[1:])
             self.unite(a.rows[0], b.rows)
         elif max(len(a.rows), len(b.rows)) <= LEAF:
@@ -78,8 +79,8 @@ class Join:
             if same:
                 np.fill_diagonal(near, False)
             else:
-                self.links[b.rows] += near.sum(axis=0)
-            self.links[a.rows] += near.sum(axis=1)
+                self.links[b.rows] += self.copies[a.rows] @ near
+            self.links[a.rows] += near @ self.copies[b.rows]
             for i in np.flatnonzero(near.any(axis=1)):
                 self.unite(a.rows[i], b.rows[near[i]])
         elif same:
@@ -99,6 +100,16 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str, label_col: str) ->
     return vectors.where(F.col(label_col).isNotNull() & F.col(vector_col).isNotNull()).where(whole).select(F.col(id_col).cast("long").alias("id"), F.struct(F.col(label_col).alias("label"), F.size(vector_col).alias("width")).alias("kind"), F.col(vector_col).cast("array<double>").alias("vector"))
 
 
+def same_vector() -> Column:
+    """A digest that rows share if they have the same label and the same vector."""
+    return F.sha2(F.to_json(F.struct("kind", "vector")), 256)
+
+
+def distinct_vectors(rows: DataFrame) -> DataFrame:
+    """One row for each different vector of a label: its smallest id, and how many copies there are."""
+    return rows.groupBy(same_vector().alias("same")).agg(F.min("id").alias("id"), F.first("kind").alias("kind"), F.first("vector").alias("vector"), F.count("*").alias("copies")).drop("same")
+
+
 def blocks(rows: DataFrame, threshold: float, leading: int, sample_rows: int, block_rows: int) -> DataFrame:
     """The rows in epsilon grid order, cut into blocks of one kind and at most ``block_rows`` vectors.
 
@@ -124,20 +135,20 @@ def blocks(rows: DataFrame, threshold: float, leading: int, sample_rows: int, bl
 
     placed = stored(rows.mapInArrow(place, placed_schema), "placed-vectors")
     parts = -(-placed.count() // block_rows) or 1
-    block_schema = T.StructType([T.StructField("block", T.LongType()), rows.schema["kind"], T.StructField("low", T.ArrayType(T.DoubleType())), T.StructField("high", T.ArrayType(T.DoubleType())), T.StructField("ids", T.BinaryType()), T.StructField("vectors", T.BinaryType()), T.StructField("places", T.BinaryType())])
+    block_schema = T.StructType([T.StructField("block", T.LongType()), rows.schema["kind"], T.StructField("low", T.ArrayType(T.DoubleType())), T.StructField("high", T.ArrayType(T.DoubleType())), T.StructField("ids", T.BinaryType()), T.StructField("copies", T.BinaryType()), T.StructField("vectors", T.BinaryType()), T.StructField("places", T.BinaryType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kinds, ids = batch.column(1).to_pylist(), batch.column(0).to_numpy()
+            kinds, ids, copies = batch.column(1).to_pylist(), batch.column(0).to_numpy(), batch.column(3).to_numpy()
             ends = [i for i in range(1, len(kinds)) if kinds[i] != kinds[i - 1]]
             bounds = [0, *ends, len(kinds)]
             made = []
             for a, b in ((i, min(i + block_rows, end)) for start, end in zip(bounds, bounds[1:]) for i in range(start, end, block_rows)):
                 vectors = np.array(batch.column(2).slice(a, b - a).to_pylist())
                 vectors = unit(vectors / np.abs(vectors).max(axis=1, keepdims=True))
-                places = np.array(batch.column(3).slice(a, b - a).to_pylist())
-                made.append((int(ids[a]), kinds[a], places.min(axis=0), places.max(axis=0), ids[a:b].tobytes(), vectors.tobytes(), places.tobytes()))
-            kinds_of = [pa.int64(), batch.schema.field(1).type, pa.list_(pa.float64()), pa.list_(pa.float64()), pa.binary(), pa.binary(), pa.binary()]
+                places = np.array(batch.column(4).slice(a, b - a).to_pylist())
+                made.append((int(ids[a]), kinds[a], places.min(axis=0), places.max(axis=0), ids[a:b].tobytes(), copies[a:b].tobytes(), vectors.tobytes(), places.tobytes()))
+            kinds_of = [pa.int64(), batch.schema.field(1).type, pa.list_(pa.float64()), pa.list_(pa.float64()), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], kind) for i, kind in enumerate(kinds_of)], block_schema.names)
 
     ordered = placed.repartitionByRange(parts, "kind", "cell", "place", "id").sortWithinPartitions("kind", "cell", "place", "id")
@@ -165,27 +176,32 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, id_col: str = "
     numbers, and those without a label, link with nothing; vectors of different
     widths never link.  Ids are unique integers.
 
+    Copies of a vector take part once, with their number, so that a vector that
+    many rows share costs no more than another.
+
     Blocks of the sorted sequence are compared only where their boxes lie within
     reach.  Inside a pair of blocks, intervals are halved until they are provably
     distant (skipped), provably near (counted as a whole) or small (compared).  A
     pair of blocks sends on a count and one link per vector, not its pairs.
     """
     reach = max(float(np.sqrt(2 - 2 * threshold)), 1e-6)
-    made = blocks(usable(vectors, id_col, vector_col, label_col), threshold, leading, sample_rows, block_rows)
-    half = lambda side: made.select(F.col("block").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("ids", "vectors", "places")))
-    pairs = near_blocks(made, reach).join(half("a"), "a").join(half("b"), "b").select("a", "b", *(f"{c}_{s}" for s in "ab" for c in ("ids", "vectors", "places")))
+    rows = usable(vectors, id_col, vector_col, label_col)
+    made = blocks(distinct_vectors(rows), threshold, leading, sample_rows, block_rows)
+    half = lambda side: made.select(F.col("block").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("ids", "copies", "vectors", "places")))
+    pairs = near_blocks(made, reach).join(half("a"), "a").join(half("b"), "b").select("a", "b", *(f"{c}_{s}" for s in "ab" for c in ("ids", "copies", "vectors", "places")))
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("links", T.LongType()), T.StructField("first", T.LongType())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                sides, ids = [], []
+                sides, ids, copies = [], [], []
                 for s in "ab" if row["a"] != row["b"] else "a":
                     own = np.frombuffer(row[f"ids_{s}"], np.int64)
                     start = sum(map(len, ids))
                     ids.append(own)
+                    copies.append(np.frombuffer(row[f"copies_{s}"], np.int64))
                     sides.append(Interval(np.arange(start, start + len(own)), *(np.frombuffer(row[f"{c}_{s}"]).reshape(len(own), len(row[f"{c}_{s}"]) // 8 // len(own)) for c in ("vectors", "places"))))
-                join, own = Join(sum(map(len, ids)), threshold), np.concatenate(ids)
+                join, own = Join(np.concatenate(copies), threshold), np.concatenate(ids)
                 join.between(sides[0], sides[-1])
                 linked = np.flatnonzero(join.links)
                 first = own[[join.root(i) for i in linked]] if len(linked) else own[:0]
@@ -194,7 +210,11 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, id_col: str = "
     found = stored(pairs.mapInArrow(compare, schema), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    same = rows.select("id", same_vector().alias("same"))
+    firsts = same.groupBy("same").agg(F.min("id").alias("first"), (F.count("*") - 1).alias("others"))
+    firsts = firsts.join(counts, F.col("first") == counts["id"], "left").join(roots, F.col("first") == F.col("node"), "left")
+    firsts = firsts.select("same", (F.coalesce("links", F.lit(0)) + F.col("others")).alias("n_links"), F.coalesce("root", "first").alias("component"))
+    linked = same.join(firsts, "same").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
     own = vectors.select(id_col, F.col(id_col).cast("long").alias("id"))
-    classes = own.join(counts, "id", "left").join(roots, F.col("id") == roots["node"], "left")
-    component = F.coalesce("root", "id")
-    return classes.select(id_col, F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    component = F.coalesce("component", "id")
+    return own.join(linked, "id", "left").select(id_col, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
