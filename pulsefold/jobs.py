@@ -526,28 +526,47 @@ def sleep_stage_breakdown(spark, root):
 
 # ----- stores --------------------------------------------------------------
 
-def upsert_readings(spark, root):
-    """Compact landed readings to one current row per key, written by UTC date."""
+def upsert_readings(spark, root, store=None):
+    """Merge landed readings into a store, one current row per key; only the dates they touch are written.
+
+    ``store`` is the folder of a readings store to go on with; without it a new one is started.
+    """
     from pulsefold.session import run_dir
-    from pulsefold.sources.store import read_readings_store, write_readings
+    from pulsefold.sources.store import merge_into_store, read_readings_store
 
-    out = run_dir(spark, "readings")
-    write_readings(R.current_readings(_readings(spark, root)), out)
-    return read_readings_store(spark, out)
+    store = store or run_dir(spark, "readings")
+    merge_into_store(spark, store, _readings(spark, root))
+    return read_readings_store(spark, store).drop("date")
 
 
-def ingest_payloads(spark, root):
-    """Shred landed deliveries and merge them into the readings store (written)."""
+def _shredded(spark, root, out):
+    """Readings of all landed deliveries, written once; what can't be read goes to a table beside them."""
     from pulsefold.operators.shred import rejected_payloads
-    from pulsefold.plans.ingest import ingest
-    from pulsefold.session import run_dir
-    from pulsefold.sources.store import read_readings_store, write_readings, write_table
+    from pulsefold.plans.ingest import incoming_readings
+    from pulsefold.sources.store import write_table
 
-    out = run_dir(spark, "ingest")
     payloads = _payloads(spark, root)
     write_table(rejected_payloads(payloads), f"{out}/quarantine")
-    write_readings(ingest(_readings(spark, root), payloads), f"{out}/readings")
-    return read_readings_store(spark, f"{out}/readings")
+    write_table(incoming_readings(payloads), f"{out}/incoming")
+    return spark.read.parquet(f"{out}/incoming")
+
+
+def ingest_payloads(spark, root, store=None):
+    """Shred landed deliveries and merge them into the readings store; only the dates they touch are written.
+
+    ``store`` is the folder of a readings store to go on with; without it a new one
+    is started from the readings table.
+    """
+    from pulsefold.session import run_dir
+    from pulsefold.sources.store import merge_into_store, merge_numbers, read_readings_store
+
+    out = run_dir(spark, "ingest")
+    store = store or f"{out}/readings"
+    incoming = _shredded(spark, root, out)
+    if not merge_numbers(spark, store):
+        incoming = _readings(spark, root).select(*incoming.columns).unionByName(incoming)
+    merge_into_store(spark, store, incoming)
+    return read_readings_store(spark, store).drop("date")
 
 
 def upsert_daily_metrics(spark, root, as_of=AS_OF):
@@ -586,27 +605,29 @@ def backfill_user_analytics(spark, root, first="2026-06-08", last="2026-09-29"):
     return spark.read.parquet(out).drop("as_of_date")
 
 
-def ingest_and_refresh(spark, root, as_of=AS_OF):
-    """Ingest deliveries, then refresh analytics only for users whose readings changed."""
-    from pulsefold.operators.shred import rejected_payloads
-    from pulsefold.plans.ingest import ingest, touched_users
+def ingest_and_refresh(spark, root, as_of=AS_OF, store=None):
+    """Ingest deliveries, then refresh analytics only for users whose readings changed.
+
+    ``store`` is the folder of a readings store to go on with; without it a new one
+    is started from the readings table.
+    """
+    from pulsefold.plans.ingest import merge_flagged, touched_users
     from pulsefold.plans.refresh import refresh_user_analytics as refresh
     from pulsefold.plans.refresh import upsert_daily_metrics as upsert
     from pulsefold.session import run_dir
-    from pulsefold.sources.store import read_readings_store, write_readings, write_table
+    from pulsefold.sources.store import merge_into_store, merge_numbers, read_merge, read_readings_store, write_table
 
     out = run_dir(spark, "cycle")
-    payloads = _payloads(spark, root)
-    merged = ingest(_readings(spark, root), payloads, flag_changes=True)
-    write_table(rejected_payloads(payloads), f"{out}/quarantine")
-    write_readings(merged, f"{out}/readings_flagged")
-    flagged = spark.read.parquet(f"{out}/readings_flagged")
-    store = flagged.drop("changed", "date")
-    users = touched_users(flagged)
-    write_table(users, f"{out}/touched_users")
+    store = store or f"{out}/readings"
+    incoming = _shredded(spark, root, out)
+    if not merge_numbers(spark, store):
+        merge_into_store(spark, store, _readings(spark, root))
+    number = merge_into_store(spark, store, incoming, merge_flagged)
+    write_table(touched_users(read_merge(spark, store, number)), f"{out}/touched_users")
     users = spark.read.parquet(f"{out}/touched_users")
-    write_table(upsert(store, read_table(spark, root, "detailed_metrics"), as_of, users), f"{out}/detailed_metrics")
-    write_table(refresh(store, read_table(spark, root, "user_analytics"), as_of, users), f"{out}/user_analytics")
+    readings = read_readings_store(spark, store).drop("date")
+    write_table(upsert(readings, read_table(spark, root, "detailed_metrics"), as_of, users), f"{out}/detailed_metrics")
+    write_table(refresh(readings, read_table(spark, root, "user_analytics"), as_of, users), f"{out}/user_analytics")
     return spark.read.parquet(f"{out}/user_analytics")
 
 

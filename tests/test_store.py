@@ -1,6 +1,7 @@
 import datetime as dt
 
 from pulsefold.operators import readings as R
+from pulsefold.sources import store as S
 from tests.helpers import readings
 
 T0 = dt.datetime(2025, 6, 1, 8)
@@ -31,3 +32,31 @@ def test_first_reading_keeps_earliest_even_null(spark):
     ]
     r = R.first_reading_per_day(readings(spark, rows)).collect()[0]
     assert r.value is None and r.first_ts == T0 and r.last_ts == T0 + dt.timedelta(hours=1)
+
+
+def test_merge_writes_only_touched_dates(spark, tmp_path):
+    day = dt.timedelta(days=1)
+    first = [(u, T0 + d * day, "stress", "stress.stress", f"{u}{d}") for u in (1, 2) for d in range(4)] + [(3, None, "stress", "stress.stress", "undated")]
+    later = dt.datetime(2025, 7, 1)
+    second = [(1, T0 + day, "stress", "stress.stress", "new", later), (4, T0 + 9 * day, "stress", "stress.stress", "added", later)]
+    third = [(3, None, "stress", "stress.stress", "dated later", later)]
+    store = f"{tmp_path}/store"
+    rows = []
+    for number, batch in enumerate((first, second, third, third)):
+        before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+        assert S.merge_into_store(spark, store, readings(spark, batch)) == number
+        assert before.items() <= {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}.items()
+        rows += batch
+        expected = R.current_readings(readings(spark, rows)).collect()
+        assert sorted(map(str, S.read_readings_store(spark, store).drop("date").collect())) == sorted(map(str, expected))
+    assert {p.name for p in (tmp_path / "store/merge=1").glob("date=*")} == {"date=2025-06-02", "date=2025-06-10"}
+
+
+def test_unfinished_merge_is_not_read(spark, tmp_path):
+    store = f"{tmp_path}/store"
+    S.merge_into_store(spark, store, readings(spark, [(1, T0, "stress", "stress.stress", "kept")]))
+    S.write_readings(readings(spark, [(1, T0, "stress", "stress.stress", "partial")]), f"{store}/merge=1")
+    (tmp_path / "store/merge=1/_SUCCESS").unlink()
+    assert [r.value for r in S.read_readings_store(spark, store).collect()] == ["kept"]
+    assert S.merge_into_store(spark, store, readings(spark, [(2, T0, "stress", "stress.stress", "next")])) == 2
+    assert sorted(r.value for r in S.read_readings_store(spark, store).collect()) == ["kept", "next"]
