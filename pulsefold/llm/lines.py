@@ -34,26 +34,29 @@ def recurring_lines(docs: DataFrame, least_docs: int, depth: int, agreement: flo
     is constant if most lines agree on its token, and a changing field otherwise;
     lines that agree with the constants in a share ``agreement`` of all positions
     belong to the leaf's template.  A line that recurs as it stands is a template too.
+
+    What is known of leaves and lines is written before it is joined back: then
+    Spark can split the join where one leaf or line holds much of the collection.
     """
     tree = _lines(docs, depth, least_words)
-    busy = tree.select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf")
+    busy = stored(tree.select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf"), "busy-leaves")
     found = stored(tree.join(busy, "leaf", "left_semi").withColumn("key", F.xxhash64("line")), "template-lines")
     per_line = found.select("leaf", "key", "id").distinct().groupBy("leaf", "key").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
     texts = found.select("leaf", "key", "line").distinct()
     variants = stored(per_line.join(texts, ["leaf", "key"]), "template-variants")
 
-    mixed = variants.groupBy("leaf").count().where("count > 1").select("leaf")
+    mixed = stored(variants.groupBy("leaf").count().where("count > 1").select("leaf"), "mixed-leaves")
     tokens = variants.join(mixed, "leaf", "left_semi").select("leaf", "docs", F.posexplode(F.split("line", " ")).alias("position", "token"))
     votes = tokens.groupBy("leaf", "position", "token").agg(F.sum("docs").alias("votes"))
     most = votes.groupBy("leaf", "position").agg(F.max(F.struct("votes", "token")).alias("most"), F.sum("votes").alias("all"))
     constant = F.when(2 * F.col("most.votes") > F.col("all"), F.col("most.token"))
-    templates = most.select("leaf", F.struct("position", constant.alias("token")).alias("part")).groupBy("leaf").agg(F.transform(F.sort_array(F.collect_list("part")), lambda p: p["token"]).alias("template"))
+    templates = stored(most.select("leaf", F.struct("position", constant.alias("token")).alias("part")).groupBy("leaf").agg(F.transform(F.sort_array(F.collect_list("part")), lambda p: p["token"]).alias("template")), "templates")
     same = F.size(F.filter(F.zip_with(F.split("line", " "), "template", lambda a, b: a == b), lambda x: x))
-    members = variants.join(templates, "leaf").where(same >= agreement * F.size("template")).select("leaf", "key", "docs", "first")
-    general = members.groupBy("leaf").agg(F.sum("docs").alias("docs"), F.min("first").alias("first")).where(F.col("docs") >= least_docs).select("leaf", F.col("first").alias("first_of_leaf"))
+    members = stored(variants.join(templates, "leaf").where(same >= agreement * F.size("template")).select("leaf", "key", "docs", "first"), "template-members")
+    general = stored(members.groupBy("leaf").agg(F.sum("docs").alias("docs"), F.min("first").alias("first")).where(F.col("docs") >= least_docs).select("leaf", F.col("first").alias("first_of_leaf")), "recurring-templates")
     generalised = members.join(general, "leaf").select("leaf", "key", F.col("first_of_leaf").alias("first"))
     exact = variants.where(F.col("docs") >= least_docs).select("leaf", "key", "first")
-    recurring = generalised.union(exact).groupBy("leaf", "key").agg(F.min("first").alias("first"))
+    recurring = stored(generalised.union(exact).groupBy("leaf", "key").agg(F.min("first").alias("first")), "recurring-lines")
     return found.join(recurring, ["leaf", "key"]).where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "at")
 
 
