@@ -23,24 +23,40 @@ def leaf(line: Column, depth: int) -> Column:
 
 
 def _lines(docs: DataFrame, depth: int, least_words: int) -> DataFrame:
-    exploded = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select("id", "at", masked(F.col("line")).alias("line"))
-    return exploded.where(F.size(F.split("line", " ")) >= least_words).withColumn("leaf", leaf(F.col("line"), depth))
+    """Lines as they stand (``own``) and masked (``line``), with the hashes that tell them apart."""
+    exploded = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "own")).withColumn("own", F.trim("own"))
+    counted = exploded.withColumn("words", F.size(F.split("own", " "))).where(F.col("words") >= least_words)
+    return counted.withColumn("line", masked(F.col("own"))).withColumn("leaf", leaf(F.col("line"), depth))
 
 
-def recurring_lines(docs: DataFrame, least_docs: int, depth: int, agreement: float, least_words: int) -> DataFrame:
-    """Lines (id, at) of recurring templates, but for those in a template's first document.
+def repeated_lines(lines: DataFrame, least_docs: int, long_words: int) -> DataFrame:
+    """Lines (id, at) that an earlier document has word for word.
+
+    ``lines`` has id, at, words and a hash of the line.  A line of ``long_words``
+    words hardly recurs by chance, so two documents are enough; a shorter one
+    must be in ``least_docs``.
+    """
+    least = F.when(F.col("words") >= long_words, F.least(F.lit(2), F.lit(least_docs))).otherwise(least_docs)
+    per_line = lines.select("hash", "words", "id").distinct().groupBy("hash", "words").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
+    repeated = stored(per_line.where(F.col("docs") >= least).select("hash", "first"), "repeated-lines")
+    return lines.join(repeated, "hash").where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "at")
+
+
+def recurring_lines(docs: DataFrame, least_docs: int, depth: int, agreement: float, least_words: int, long_words: int) -> DataFrame:
+    """Lines (id, at) that recur word for word or by their template, but for those in the first document.
 
     Only leaves with lines from enough documents are looked into.  There a position
     is constant if most lines agree on its token, and a changing field otherwise;
     lines that agree with the constants in a share ``agreement`` of all positions
-    belong to the leaf's template.  A line that recurs as it stands is a template too.
+    belong to the leaf's template.  A masked line that recurs is a template too.
 
     What is known of leaves and lines is written before it is joined back: then
     Spark can split the join where one leaf or line holds much of the collection.
     """
     tree = _lines(docs, depth, least_words)
-    busy = stored(tree.select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf"), "busy-leaves")
-    found = stored(tree.join(busy, "leaf", "left_semi").withColumn("key", F.xxhash64("line")), "template-lines")
+    lines = stored(tree.select("id", "at", "words", "leaf", F.xxhash64("own").alias("hash")), "lines")
+    busy = stored(lines.select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf"), "busy-leaves")
+    found = stored(tree.join(busy, "leaf", "left_semi").select("id", "at", "leaf", "line", F.xxhash64("line").alias("key")), "template-lines")
     per_line = found.select("leaf", "key", "id").distinct().groupBy("leaf", "key").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
     texts = found.select("leaf", "key", "line").distinct()
     variants = stored(per_line.join(texts, ["leaf", "key"]), "template-variants")
@@ -57,12 +73,13 @@ def recurring_lines(docs: DataFrame, least_docs: int, depth: int, agreement: flo
     generalised = members.join(general, "leaf").select("leaf", "key", F.col("first_of_leaf").alias("first"))
     exact = variants.where(F.col("docs") >= least_docs).select("leaf", "key", "first")
     recurring = stored(generalised.union(exact).groupBy("leaf", "key").agg(F.min("first").alias("first")), "recurring-lines")
-    return found.join(recurring, ["leaf", "key"]).where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "at")
+    return found.join(recurring, ["leaf", "key"]).where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "at").union(repeated_lines(lines, least_docs, long_words))
 
 
-def drop_recurring_lines(docs: DataFrame, least_docs: int = 5, depth: int = 3, agreement: float = 0.8, least_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_docs: int = 5, depth: int = 3, agreement: float = 0.8, least_words: int = 3, long_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop lines whose template recurs in ``least_docs`` documents or more.
 
+    A line of ``long_words`` words or more goes as soon as two documents have it word for word.
     The first document (by id) that has a template keeps its lines, so no text is
     lost altogether.  Lines of under ``least_words`` words always stay, as do null
     and empty texts.  All columns come back, with the text changed; a document that
@@ -70,7 +87,7 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 5, depth: int = 3, a
     a line number dropped for one is dropped for all.
     """
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    dropped = recurring_lines(own, least_docs, depth, agreement, least_words).groupBy("id").agg(F.collect_set("at").alias("__dropped")).withColumnRenamed("id", "__id")
+    dropped = recurring_lines(own, least_docs, depth, agreement, least_words, long_words).groupBy("id").agg(F.collect_set("at").alias("__dropped")).withColumnRenamed("id", "__id")
     joined = docs.join(dropped.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("__id")), "left")
     left = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda _, i: ~F.array_contains("__dropped", i)), "\n")
     text = F.when(F.col("__dropped").isNull(), docs[text_col]).otherwise(left)

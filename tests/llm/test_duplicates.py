@@ -134,3 +134,10 @@ def test_lines_of_recurring_templates_go(spark):
     assert same.columns == docs.columns and {r.doc_id: r.text for r in same.collect()}[10] == "x\n"
     assert lines.drop_recurring_lines(docs.limit(0)).count() == 0
     assert docs.select(F.max("doc_id")).first()[0] == 10
+
+
+def test_a_long_line_goes_from_its_second_document_on(spark):
+    long, counts = "one passage of many words that two documents share", "{} 7 {} 9 {} 11"
+    docs = documents(spark, [f"a\n{long}", f"b\n{long}\nc", counts.format(1, 2, 3), counts.format(4, 5, 6)])
+    out = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()}
+    assert out == {0: f"a\n{long}", 1: "b\nc", 2: counts.format(1, 2, 3), 3: counts.format(4, 5, 6)}
