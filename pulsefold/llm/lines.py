@@ -11,10 +11,14 @@ from pulsefold.llm.common import stored
 FIELD = "<*>"
 
 
+def spaced(line: Column) -> Column:
+    """A line with one space wherever it has white space of any kind, and none at its ends."""
+    return F.trim(F.regexp_replace(line, r"[\s\x1C-\x1F\x85\p{Z}]{2,}|[\s\x1C-\x1F\x85\p{Z}&&[^ ]]", " "))
+
+
 def masked(line: Column) -> Column:
-    """A line with every token that holds a digit taken for a changing field."""
-    trimmed = F.trim(line)
-    return F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, r"[^\s0-9]*[0-9]\S*", FIELD)).otherwise(trimmed)
+    """A spaced line with every token that holds a digit taken for a changing field."""
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ 0-9]*[0-9][^ ]*", FIELD)).otherwise(line)
 
 
 def leaf(line: Column, depth: int) -> Column:
@@ -23,10 +27,10 @@ def leaf(line: Column, depth: int) -> Column:
 
 
 def _lines(docs: DataFrame, depth: int, least_words: int) -> DataFrame:
-    """Lines as they stand (``own``) and masked (``line``), with the hashes that tell them apart."""
-    exploded = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "own")).withColumn("own", F.trim("own"))
-    counted = exploded.withColumn("words", F.size(F.split("own", " "))).where(F.col("words") >= least_words)
-    return counted.withColumn("line", masked(F.col("own"))).withColumn("leaf", leaf(F.col("line"), depth))
+    """Lines that aren't empty, word for word (``own``) and masked (``line``); those of under ``least_words`` words have no leaf."""
+    exploded = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "own")).withColumn("own", spaced(F.col("own"))).where("own <> ''")
+    counted = exploded.withColumn("words", F.size(F.split("own", " "))).withColumn("line", masked(F.col("own")))
+    return counted.withColumn("leaf", F.when(F.col("words") >= least_words, leaf(F.col("line"), depth)))
 
 
 def repeated_lines(lines: DataFrame, least_docs: int, long_words: int) -> DataFrame:
@@ -55,7 +59,7 @@ def recurring_lines(docs: DataFrame, least_docs: int, depth: int, agreement: flo
     """
     tree = _lines(docs, depth, least_words)
     lines = stored(tree.select("id", "at", "words", "leaf", F.xxhash64("own").alias("hash")), "lines")
-    busy = stored(lines.select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf"), "busy-leaves")
+    busy = stored(lines.where("leaf IS NOT NULL").select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf"), "busy-leaves")
     found = stored(tree.join(busy, "leaf", "left_semi").select("id", "at", "leaf", "line", F.xxhash64("line").alias("key")), "template-lines")
     per_line = found.select("leaf", "key", "id").distinct().groupBy("leaf", "key").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
     texts = found.select("leaf", "key", "line").distinct()
@@ -81,8 +85,9 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 5, depth: int = 3, a
 
     A line of ``long_words`` words or more goes as soon as two documents have it word for word.
     The first document (by id) that has a template keeps its lines, so no text is
-    lost altogether.  Lines of under ``least_words`` words always stay, as do null
-    and empty texts.  All columns come back, with the text changed; a document that
+    lost altogether.  Lines of under ``least_words`` words have no template: they go
+    only if ``least_docs`` documents have them word for word.  Empty lines and null
+    texts stay.  All columns come back, with the text changed; a document that
     loses every line has an empty text.  Rows that share an id are one document:
     a line number dropped for one is dropped for all.
     """

@@ -141,3 +141,10 @@ def test_a_long_line_goes_from_its_second_document_on(spark):
     docs = documents(spark, [f"a\n{long}", f"b\n{long}\nc", counts.format(1, 2, 3), counts.format(4, 5, 6)])
     out = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()}
     assert out == {0: f"a\n{long}", 1: "b\nc", 2: counts.format(1, 2, 3), 3: counts.format(4, 5, 6)}
+
+
+def test_short_and_tab_separated_lines_recur_too(spark):
+    names = ["anna", "ben", "cleo", "dan", "eve"]
+    docs = documents(spark, [f"Share this\n\n{n}\nvisit\tcounted\ton\tthis\tpage\t{n}\r" for n in names])
+    out = [r.text for r in lines.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert out == ["Share this\n\nanna\nvisit\tcounted\ton\tthis\tpage\tanna\r", *(f"\n{n}" for n in names[1:])]
