@@ -46,38 +46,57 @@ def repeated_lines(lines: DataFrame, least_docs: int, long_words: int) -> DataFr
     return lines.join(repeated, "hash").where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "at")
 
 
+def templates(variants: DataFrame, least_docs: int, agreement: float) -> DataFrame:
+    """Distinct masked lines (leaf, key) with the template that they belong to.
+
+    ``variants`` has leaf, key, line and the number of docs.  In a group of lines,
+    at first a leaf, a position is constant if most lines agree on its token, and a
+    changing field otherwise; lines that agree with the constants in a share
+    ``agreement`` of all positions belong to the group's template.  Each other line
+    is grouped anew with those that share the commonest of its other tokens.  At
+    most half of a group has such a token, so a few rounds are enough for any leaf.
+    A masked line that recurs is a template too.
+    """
+    found = variants.where(F.col("docs") >= least_docs).select("leaf", "key", F.col("key").alias("template"))
+    rest = variants.withColumn("group", F.col("leaf"))
+    while True:
+        sizes = rest.groupBy("group").agg(F.sum("docs").alias("all"), F.count("*").alias("lines"))
+        groups = stored(sizes.where((F.col("lines") > 1) & (F.col("all") >= least_docs)).select("group", "all"), "line-groups")
+        if groups.isEmpty():
+            return found
+        rest = stored(rest.join(groups, "group"), "grouped-lines")
+        tokens = rest.select("group", "key", "docs", "all", F.posexplode(F.split("line", " ")).alias("position", "token"))
+        votes = tokens.groupBy("group", "position", "token").agg(F.sum("docs").alias("votes"), (2 * F.sum("docs") > F.max("all")).alias("constant"))
+        common = stored(votes.where(F.col("constant") | (F.col("votes") >= least_docs)), "common-tokens")
+        telling = F.max(F.when(~F.col("constant"), F.struct("votes", "position", "token"))).alias("telling")
+        read = tokens.select("group", "key", "position", "token").join(common, ["group", "position", "token"]).groupBy("group", "key").agg(F.count_if("constant").alias("same"), telling)
+        judged = stored(rest.join(read, ["group", "key"]).withColumn("member", F.col("same") >= agreement * F.size(F.split("line", " "))), "judged-lines")
+        settled = stored(judged.where("member").groupBy("group").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).select("group", F.lit(True).alias("settled")), "settled-groups")
+        found = found.union(judged.where("member").join(settled, "group").select("leaf", "key", F.col("group").alias("template")))
+        others = judged.join(settled, "group", "left").where("telling IS NOT NULL AND NOT (member AND settled IS NOT NULL)")
+        rest = others.select("leaf", "key", "line", "docs", F.xxhash64("group", "telling.position", "telling.token").alias("group"))
+
+
 def recurring_lines(docs: DataFrame, least_docs: int, depth: int, agreement: float, least_words: int, long_words: int) -> DataFrame:
     """Lines (id, at) that recur word for word or by their template, but for those in the first document.
 
-    Only leaves with lines from enough documents are looked into.  There a position
-    is constant if most lines agree on its token, and a changing field otherwise;
-    lines that agree with the constants in a share ``agreement`` of all positions
-    belong to the leaf's template.  A masked line that recurs is a template too.
-
-    What is known of leaves and lines is written before it is joined back: then
-    Spark can split the join where one leaf or line holds much of the collection.
+    Only leaves with lines from enough documents are searched for templates.  What
+    is known of leaves and lines is written before it is joined back: then Spark can
+    split the join where one leaf or line holds much of the collection.
     """
     tree = _lines(docs, depth, least_words)
     lines = stored(tree.select("id", "at", "words", "leaf", F.xxhash64("own").alias("hash")), "lines")
     busy = stored(lines.where("leaf IS NOT NULL").select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf"), "busy-leaves")
     found = stored(tree.join(busy, "leaf", "left_semi").select("id", "at", "leaf", "line", F.xxhash64("line").alias("key")), "template-lines")
-    per_line = found.select("leaf", "key", "id").distinct().groupBy("leaf", "key").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
-    texts = found.select("leaf", "key", "line").distinct()
-    variants = stored(per_line.join(texts, ["leaf", "key"]), "template-variants")
-
-    mixed = stored(variants.groupBy("leaf").count().where("count > 1").select("leaf"), "mixed-leaves")
-    tokens = variants.join(mixed, "leaf", "left_semi").select("leaf", "docs", F.posexplode(F.split("line", " ")).alias("position", "token"))
-    votes = tokens.groupBy("leaf", "position", "token").agg(F.sum("docs").alias("votes"))
-    most = votes.groupBy("leaf", "position").agg(F.max(F.struct("votes", "token")).alias("most"), F.sum("votes").alias("all"))
-    constant = F.when(2 * F.col("most.votes") > F.col("all"), F.col("most.token"))
-    templates = stored(most.select("leaf", F.struct("position", constant.alias("token")).alias("part")).groupBy("leaf").agg(F.transform(F.sort_array(F.collect_list("part")), lambda p: p["token"]).alias("template")), "templates")
-    same = F.size(F.filter(F.zip_with(F.split("line", " "), "template", lambda a, b: a == b), lambda x: x))
-    members = stored(variants.join(templates, "leaf").where(same >= agreement * F.size("template")).select("leaf", "key", "docs", "first"), "template-members")
-    general = stored(members.groupBy("leaf").agg(F.sum("docs").alias("docs"), F.min("first").alias("first")).where(F.col("docs") >= least_docs).select("leaf", F.col("first").alias("first_of_leaf")), "recurring-templates")
-    generalised = members.join(general, "leaf").select("leaf", "key", F.col("first_of_leaf").alias("first"))
-    exact = variants.where(F.col("docs") >= least_docs).select("leaf", "key", "first")
-    recurring = stored(generalised.union(exact).groupBy("leaf", "key").agg(F.min("first").alias("first")), "recurring-lines")
-    return found.join(recurring, ["leaf", "key"]).where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "at").union(repeated_lines(lines, least_docs, long_words))
+    per_line = found.select("leaf", "key", "id").distinct().groupBy("leaf", "key").agg(F.count("*").alias("docs"))
+    variants = stored(per_line.join(found.select("leaf", "key", "line").distinct(), ["leaf", "key"]), "template-variants")
+
+    members = stored(templates(variants, least_docs, agreement), "template-members")
+    tagged = stored(found.join(members, ["leaf", "key"]).select("id", "at", "template"), "tagged-lines")
+    per_template = tagged.select("template", "id").distinct().groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
+    recurring = stored(per_template.where(F.col("docs") >= least_docs).select("template", "first"), "recurring-templates")
+    general = tagged.join(recurring, "template").where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "at")
+    return general.union(repeated_lines(lines, least_docs, long_words))
 
 
 def drop_recurring_lines(docs: DataFrame, least_docs: int = 5, depth: int = 3, agreement: float = 0.8, least_words: int = 3, long_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -148,3 +148,10 @@ def test_short_and_tab_separated_lines_recur_too(spark):
     docs = documents(spark, [f"Share this\n\n{n}\nvisit\tcounted\ton\tthis\tpage\t{n}\r" for n in names])
     out = [r.text for r in lines.drop_recurring_lines(docs).orderBy("doc_id").collect()]
     assert out == ["Share this\n\nanna\nvisit\tcounted\ton\tthis\tpage\tanna\r", *(f"\n{n}" for n in names[1:])]
+
+
+def test_one_leaf_can_hold_several_templates(spark):
+    shapes = ["The user has just opened the page called {} from home", "The user has now paid an invoice over {} by card", "The user has never seen our newest offer {} until today"]
+    texts = [shape.format(f"{'abcdef'[i]}{'xyz'[k]}") for i in range(6) for k, shape in enumerate(shapes)]
+    out = [r.text for r in lines.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert out == texts[:3] + [""] * 15
