@@ -149,43 +149,45 @@ def train(texts: list[bytes], toxic: list[bool], epochs: int = 15, rate: float =
 
     In toxic documents the words with a telling feature are labelled toxic, all
     others are not.  The field learns from stretches of words around them and from
-    stretches of the other documents.
+    stretches of the other documents.  A shorter document is padded to a stretch;
+    the padding counts as not toxic, as in scoring, and teaches nothing.
     """
     telling = telling_features(texts, toxic)
     random = np.random.default_rng(seed)
-    rows, tags = [], []
+    rows, tags, sizes = [], [], []
     for own, bad in zip((Words([t]) for t in texts), toxic):
-        if (n := len(own.features)) < stretch:
+        if not (n := len(own.features)):
             continue
         marked = np.isin(own.features, telling).any(axis=1) if bad else np.zeros(n, bool)
-        buckets = own.buckets().astype(np.int32)
-        for c in np.flatnonzero(marked)[:8] if marked.any() else random.integers(n, size=2):
+        buckets, padding = own.buckets().astype(np.int32), max(0, stretch - n)
+        for c in [0] if padding else np.flatnonzero(marked)[:8] if marked.any() else random.integers(n, size=2):
             start = max(0, min(c - stretch // 2, n - stretch))
-            rows.append(buckets[start : start + stretch].copy())
-            tags.append(marked[start : start + stretch])
+            rows.append(np.pad(buckets[start : start + stretch], ((0, padding), (0, 0))))
+            tags.append(np.pad(marked[start : start + stretch], (0, padding)))
+            sizes.append(stretch - padding)
     share = (sum(toxic) + 0.5) / (len(toxic) + 1)
     model = ToxicityModel(np.zeros(1 << BUCKET_BITS), np.ones((2, 2)), np.array([math.log(share / (1 - share)), 0.0, 0.0]))
     if not any(t.any() for t in tags):
         return model
-    index, target = np.array(rows), np.array(tags, float)
+    index, target, inside = np.array(rows), np.array(tags, float), np.arange(stretch) < np.array(sizes)[:, None]
     values, index = np.unique(index, return_inverse=True)
     index = index.reshape(len(rows), stretch, -1)
     lacking, change = values == 0, np.zeros((2, 2))
     weights, seen, seen_change = np.where(lacking, 0.0, UNSEEN), np.full(len(values), 1e-8), np.full((2, 2), 1e-8)
     for _ in range(epochs):
         for part in np.array_split(random.permutation(len(rows)), max(1, len(rows) // 64)):
-            own, y, moves = index[part], target[part], np.exp(change)
-            scores = np.clip(weights[own].sum(axis=2), -30, 30)
+            own, y, real, moves = index[part], target[part], inside[part], np.exp(change)
+            scores = np.where(real, np.clip(weights[own].sum(axis=2), -30, 30), -30.0)
             odds, before, after = chain_odds(scores, moves)
-            wrong = odds / (1 + odds) - y
+            wrong = (odds / (1 + odds) - y) * real
             touched, place = np.unique(own.ravel(), return_inverse=True)
             slope = np.bincount(place, np.repeat(wrong.ravel(), own.shape[2])) / len(part) + 1e-5 * weights[touched]
             seen[touched] += slope**2
             weights[touched] -= np.where(lacking[touched], 0.0, rate * slope / np.sqrt(seen[touched]))
             left, right = before[:, :-1], np.exp(scores[:, 1:]) * after[:, 1:]
             pair = np.stack([np.full_like(left, moves[0, 0]), right * moves[0, 1], left * moves[1, 0], left * right * moves[1, 1]])
-            expected = (pair / pair.sum(axis=0)).sum(axis=(1, 2)).reshape(2, 2)
-            now, then = y[:, :-1], y[:, 1:]
+            expected = (pair / pair.sum(axis=0) * real[:, 1:]).sum(axis=(1, 2)).reshape(2, 2)
+            now, then = y[:, :-1][real[:, 1:]], y[:, 1:][real[:, 1:]]
             actual = np.array([[((1 - now) * (1 - then)).sum(), ((1 - now) * then).sum()], [(now * (1 - then)).sum(), (now * then).sum()]])
             slope = (expected - actual) / len(part) + 1e-3 * change
             seen_change += slope**2
