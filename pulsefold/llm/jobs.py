@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.llm import contamination, embeddings, language, lines, packing, secrets, sharding, simhash, substrings, toxicity
+from pulsefold.llm import contamination, embeddings, language, lines, packing, pages, secrets, sharding, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,3 +79,10 @@ def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in training sequences of at most 1024 tokens."""
     return packing.pack_documents(table(spark, root, "documents"), tokenizer_file(), capacity=1024, end_id=2)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, by weights learned from the pages that mark their article."""
+    stored_pages = table(spark, root, "pages")
+    found = pages.extract_text(stored_pages, pages.fit(stored_pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
