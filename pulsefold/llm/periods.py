@@ -93,32 +93,30 @@ def fragments(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         low *= 2
 
 
-def tile_fragments(docs: DataFrame) -> DataFrame:
-    """Fragments (id, digest, period, start, end) of all texts; ``docs`` has id, digest and text."""
-    schema = T.StructType([docs.schema["id"], T.StructField("digest", T.LongType()), *(T.StructField(c, T.LongType()) for c in ("period", "start", "end"))])
+def solved(docs: DataFrame) -> DataFrame:
+    """Each text's words, joined by one space, with the fragments that its tiles see; ``docs`` has id and text."""
+    fragment = T.StructType([T.StructField(c, T.LongType()) for c in ("period", "start", "end")])
+    schema = T.StructType([docs.schema["id"], T.StructField("n_words", T.LongType()), T.StructField("text", T.StringType()), T.StructField("found", T.ArrayType(fragment))])
+    found_type = pa.list_(pa.struct([(c, pa.int64()) for c in fragment.names]))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text", PART_BYTES)):
-            rows, found = [], []
-            for row, text in enumerate(utf8(part.column("text"))):
-                own = list(fragments(numbered((text or b"").split())))
-                rows += [row] * len(own)
-                found += own
-            columns = np.array(found, np.int64).reshape(-1, 3).T
-            taken = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("id").take(taken), part.column("digest").take(taken), *map(pa.array, columns)], schema.names)
+            texts = [(text or b"").split() for text in utf8(part.column("text"))]
+            found = [[dict(zip(fragment.names, map(int, f))) for f in fragments(numbered(words))] for words in texts]
+            joined = pa.array([b" ".join(words) for words in texts], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(map(len, texts), pa.int64()), joined, pa.array(found, found_type)], schema.names)
 
-    return docs.select("id", "digest", "text").mapInArrow(solve, schema)
+    return docs.select("id", "text").mapInArrow(solve, schema)
 
 
 def stitched(found: DataFrame, least_words: int, least_periods: int) -> DataFrame:
-    """Runs (id, digest, start, length, period): touching fragments of one document and period are one stretch."""
-    before = Window.partitionBy("id", "digest", "period").orderBy("start", "end")
+    """Runs (row, start, length, period): touching fragments of one document and period are one stretch."""
+    before = Window.partitionBy("row", "period").orderBy("start", "end")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     opened = found.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
     joined = opened.withColumn("run", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = joined.groupBy("id", "digest", "period", "run").agg(F.min("start").alias("start"), (F.max("end") - F.min("start") + F.col("period")).alias("length"))
-    return runs.where(F.col("length") >= F.greatest(F.lit(least_words), least_periods * F.col("period"))).select("id", "digest", "start", "length", "period")
+    runs = joined.groupBy("row", "period", "run").agg(F.min("start").alias("start"), (F.max("end") - F.min("start") + F.col("period")).alias("length"))
+    return runs.where(F.col("length") >= F.greatest(F.lit(least_words), least_periods * F.col("period"))).select("row", "start", "length", "period")
 
 
 def collapse_runs(docs: DataFrame, least_words: int = 6, least_periods: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,32 +132,30 @@ def collapse_runs(docs: DataFrame, least_words: int = 6, least_periods: int = 4,
     Null and empty texts have no words and an empty text.  Rows with a null id and
     rows that share an id are judged by their own text.  Other columns are not read.
 
-    The tiles of a document are solved where it is read; only fragments of runs are
-    shuffled, by document and period.
+    The tiles of a document are solved where it is read; fragments of runs are shuffled
+    by document and period.  Only texts with such fragments are read again and joined.
     """
     if least_periods < 4 or least_words < 6:
         raise ValueError("runs are found from four periods and six words on")
-    own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    runs = stitched(tile_fragments(own), least_words, least_periods)
-    per_text = stored(runs.groupBy("id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("runs")), "periodic-runs")
-    per_text = per_text.select(F.col("id").alias("run_id"), F.col("digest").alias("run_digest"), F.col("runs"))
-    joined = own.join(per_text, own["id"].eqNullSafe(F.col("run_id")) & (own["digest"] == F.col("run_digest")), "left").select("id", "text", "runs")
-    schema = T.StructType([T.StructField(id_col, own.schema["id"].dataType), T.StructField("n_words", T.LongType()), T.StructField("runs", joined.schema["runs"].dataType), T.StructField("text", T.StringType())])
+    own = solved(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    own = stored(own.withColumn("row", F.monotonically_increasing_id()), "solved-tiles")
+    repeating = own.where(F.size("found") > 0)
+    runs = stitched(repeating.select("row", F.inline("found")), least_words, least_periods)
+    per_text = runs.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
+    joined = repeating.select("id", "n_words", "text", "row").join(per_text, "row", "left").select("id", "n_words", "runs", "text")
+    schema = T.StructType([joined.schema["id"], joined.schema["n_words"], T.StructField("runs", joined.schema["runs"].dataType), T.StructField("text", T.StringType())])
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text", PART_BYTES)):
-            counts, lists, texts = [], [], []
-            for text, own_runs in zip(utf8(part.column("text")), part.column("runs").to_pylist()):
-                words = (text or b"").split()
-                counts.append(len(words))
-                lists.append(own_runs or [])
-                if own_runs:
-                    depth = np.zeros(len(words) + 1, np.int64)
-                    for run in own_runs:
-                        depth[run["start"] + run["period"]] += 1
-                        depth[run["start"] + run["length"]] -= 1
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
-                texts.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts, pa.int64()), pa.array(lists, part.column("runs").type), pa.array(texts, pa.binary()).cast(pa.string())], schema.names)
-
-    return joined.mapInArrow(collapse, schema)
+            texts, lists = [], [own_runs or [] for own_runs in part.column("runs").to_pylist()]
+            for text, own_runs in zip(utf8(part.column("text")), lists):
+                words = text.split()
+                depth = np.zeros(len(words) + 1, np.int64)
+                for run in own_runs:
+                    depth[run["start"] + run["period"]] += 1
+                    depth[run["start"] + run["length"]] -= 1
+                texts.append(b" ".join(words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)))
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("n_words"), pa.array(lists, part.column("runs").type), pa.array(texts, pa.binary()).cast(pa.string())], schema.names)
+
+    without = own.where(F.size("found") == 0).select("id", "n_words", F.array().cast(schema["runs"].dataType).alias("runs"), "text")
+    return without.unionByName(joined.mapInArrow(collapse, schema)).withColumnRenamed("id", id_col)
