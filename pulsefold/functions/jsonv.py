@@ -3,7 +3,7 @@
 Stored reading values are JSON text.  These helpers parse them once into a
 VARIANT and answer the questions the metric code asks of a value: which kind
 of JSON it is, whether it is "truthy", and what number it holds.  Everything
-is a built-in expression, so it stays inside whole-stage code generation.
+is a built-in expression, so no value leaves the JVM.
 """
 
 from __future__ import annotations
@@ -142,6 +142,16 @@ def ordered_object(text) -> Column:
     return F.from_json(source, "map<string,variant>")
 
 
+def canonical(text) -> Column:
+    """JSON text written in one way: keys in order, numbers without needless digits; other text as it is."""
+    return F.coalesce(F.to_json(F.try_parse_json(_c(text))), _c(text))
+
+
+def same_json(a, b) -> Column:
+    """Whether two texts hold the same JSON, or are equal if they are no JSON; null only equals null."""
+    return _c(a).eqNullSafe(_c(b)) | canonical(a).eqNullSafe(canonical(b))
+
+
 def to_json_text(v) -> Column:
     """JSON text of a variant, SQL null for SQL null."""
     return F.to_json(_c(v))

@@ -245,7 +245,7 @@ def sleep_resting_hr_correlation(spark, root, as_of=AS_OF, days=30):
 # ----- validation ----------------------------------------------------------
 
 def _rules(spark, root):
-    return V.load_rules(read_table(spark, root, "validation_rules"))
+    return read_table(spark, root, "validation_rules")
 
 
 def _range_rows(spark, root, start, end, user_id=None):
@@ -258,6 +258,22 @@ def validate_readings(spark, root, start=None, end=None):
     return V.validate_readings(rows, _rules(spark, root))
 
 
+def long_enough_sleep(value):
+    """Example check of a rule: sleep of under four hours is suspicious."""
+    if isinstance(value, bool) or not isinstance(value, (int, float)):
+        raise TypeError("not a number")
+    return value >= 14400, "Sleep shorter than 4 hours"
+
+
+def validate_with_custom_checks(spark, root, checks=None):
+    """Verdicts for every current reading, where rules can carry a check function of the caller's.
+
+    ``checks`` maps (data type, rule key) to a function from a value to (valid, message).
+    """
+    checks = checks or {("sleep", "sleepTimeSeconds"): long_enough_sleep}
+    return V.validate_readings(_current(spark, root), _rules(spark, root), checks)
+
+
 def check_json(spark, root):
     """Readings of rule-bearing types whose stored value cannot be read as JSON."""
     return V.check_json(_current(spark, root), _rules(spark, root))
@@ -308,6 +324,14 @@ def _results(spark, root, start, end, user_id=None):
     return V.validate_readings(_range_rows(spark, root, start, end, user_id), _rules(spark, root))
 
 
+def _type_stats(spark, root, start, end, user_id=None):
+    """Per-type statistics of a run, stored: a handful of rows that later steps read several times."""
+    from pulsefold.session import shared_dir
+
+    shared_dir(spark)
+    return V.type_stats(_results(spark, root, start, end, user_id)).checkpoint()
+
+
 def validation_type_stats(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):
     """Per data type validation counts and the metric names seen."""
     res = _results(spark, root, start, end, user_id)
@@ -331,12 +355,12 @@ def validation_summary(spark, root, start=VALIDATION_START, end=VALIDATION_END,
 
 def validation_errors(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):
     """Every reading that failed validation, with ISO time, message and value."""
-    return V.errors(_results(spark, root, start, end, user_id), materialize=True)
+    return V.errors(_results(spark, root, start, end, user_id))
 
 
 def quality_scores(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):
     """Share of valid readings and share of rule-bearing data types present."""
-    return V.quality_scores(_results(spark, root, start, end, user_id), _rules(spark, root))
+    return V.quality_scores(V.type_stats(_results(spark, root, start, end, user_id)), _rules(spark, root))
 
 
 def error_distribution(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):
@@ -349,17 +373,12 @@ def missing_data_types(spark, root, start=VALIDATION_START, end=VALIDATION_END,
     rows = _readings(spark, root).filter(R.date_bounds_filter(start, end))
     if user_id is not None:
         rows = rows.filter(F.col("user_id") == F.lit(user_id))
-    return V.missing_data_types(rows.select("data_type").distinct(), _rules(spark, root), spark)
+    return V.missing_data_types(rows.select("data_type").distinct(), _rules(spark, root))
 
 
 def quality_recommendations(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):
     """Ordered recommendations from a validation run's scores and statistics."""
-    rules = _rules(spark, root)
-    res = _results(spark, root, start, end, user_id)
-    stats = V.type_stats(res)
-    scores = V.quality_scores(res, rules)
-    missing = V.missing_data_types(stats.select("data_type"), rules, spark)
-    return V.recommendations(scores, stats, missing, rules, start, end)
+    return V.recommendations(_type_stats(spark, root, start, end, user_id), _rules(spark, root), start, end)
 
 
 # ----- JSON values ---------------------------------------------------------
@@ -524,74 +543,121 @@ def sleep_stage_breakdown(spark, root):
     return sleep_stages(read_table(spark, root, "payload_archive"))
 
 
-# ----- stores --------------------------------------------------------------
+# ----- monitoring ----------------------------------------------------------
 
-def upsert_readings(spark, root, store=None):
-    """Merge landed readings into a store, one current row per key; only the dates they touch are written.
+def refetch_plan(spark, root):
+    """Day ranges to fetch again: runs of days on which an active account has no readings of a data type."""
+    from pulsefold.operators import monitoring as M
 
-    ``store`` is the folder of a readings store to go on with; without it a new one is started.
-    """
-    from pulsefold.session import run_dir
-    from pulsefold.sources.store import merge_into_store, read_readings_store
+    return M.refetch_plan(_readings(spark, root))
 
-    store = store or run_dir(spark, "readings")
-    merge_into_store(spark, store, _readings(spark, root))
-    return read_readings_store(spark, store).drop("date")
 
+def baseline_deviations(spark, root):
+    """Each daily metric against the user's own preceding four weeks."""
+    from pulsefold.operators import monitoring as M
 
-def _shredded(spark, root, out):
-    """Readings of all landed deliveries, written once; what can't be read goes to a table beside them."""
+    return M.baseline_deviations(_daily(spark, root))
+
+
+def peer_percentiles(spark, root, as_of=AS_OF):
+    """Each user's standing among all users, by the averages over the last month."""
+    from pulsefold.operators import monitoring as M
+
+    month = period_summary(spark, root, as_of).where("time_range = 'month'").select("user_id", "metric", F.col("avg_value").alias("average"))
+    return M.peer_percentiles(month)
+
+
+def reconcile_readings(spark, root):
+    """Stored readings against what the archived deliveries yield, counted per user, date and data type.
+
+    Every key is written with both values, in one folder per status; rejected
+    deliveries are written with the reason.
+    """
+    from pulsefold.operators import monitoring as M
     from pulsefold.operators.shred import rejected_payloads
     from pulsefold.plans.ingest import incoming_readings
     from pulsefold.sources.store import write_table
 
-    payloads = _payloads(spark, root)
-    write_table(rejected_payloads(payloads), f"{out}/quarantine")
-    write_table(incoming_readings(payloads), f"{out}/incoming")
-    return spark.read.parquet(f"{out}/incoming")
+    out, archive = _folder(spark, "reconciliation"), read_table(spark, root, "payload_archive")
+    write_table(rejected_payloads(archive), f"{out}/quarantine")
+    M.compared_readings(incoming_readings(archive), _readings(spark, root)).write.partitionBy("status").parquet(f"{out}/keys")
+    return M.reconciliation(spark.read.parquet(f"{out}/keys"))
 
 
-def ingest_payloads(spark, root, store=None):
-    """Shred landed deliveries and merge them into the readings store; only the dates they touch are written.
+# ----- stores --------------------------------------------------------------
 
-    ``store`` is the folder of a readings store to go on with; without it a new one
-    is started from the readings table.
-    """
+def _folder(spark, name, folder=None):
+    """The folder of a table or stream to go on with, or a new one."""
     from pulsefold.session import run_dir
-    from pulsefold.sources.store import merge_into_store, merge_numbers, read_readings_store
 
-    out = run_dir(spark, "ingest")
-    store = store or f"{out}/readings"
-    incoming = _shredded(spark, root, out)
-    if not merge_numbers(spark, store):
-        incoming = _readings(spark, root).select(*incoming.columns).unionByName(incoming)
-    merge_into_store(spark, store, incoming)
-    return read_readings_store(spark, store).drop("date")
+    return folder or run_dir(spark, name)
 
 
-def upsert_daily_metrics(spark, root, as_of=AS_OF):
-    """Store one run's daily metrics in the long daily-metrics table (written)."""
-    from pulsefold.plans.refresh import upsert_daily_metrics as upsert
-    from pulsefold.session import run_dir
-    from pulsefold.sources.store import write_table
+def _readings_table(spark, root, store):
+    """The readings table in the folder ``store``, started from the landed readings if it isn't there yet."""
+    from pulsefold.sources.store import readings_table
+
+    return readings_table(spark, store).start(_readings(spark, root))
 
-    out = run_dir(spark, "detailed_metrics")
-    write_table(upsert(_readings(spark, root), read_table(spark, root, "detailed_metrics"), as_of), out)
-    return spark.read.parquet(out)
+
+def upsert_readings(spark, root, store=None):
+    """Merge landed readings into a date-partitioned table, one current row per key; only dates that change are written."""
+    from pulsefold.sources.store import readings_table
+
+    table = readings_table(spark, _folder(spark, "readings", store))
+    if table.exists():
+        table.upsert(_readings(spark, root))
+    return table.start(_readings(spark, root)).rows()
+
+
+def ingest_payloads(spark, root, store=None, replace=False):
+    """Shred landed deliveries and merge them into the readings table; only dates that change are written."""
+    from pulsefold.plans.ingest import ingest
+
+    table = _readings_table(spark, root, _folder(spark, "readings", store))
+    ingest(table, _payloads(spark, root), _folder(spark, "ingest"), replace)
+    return table.rows()
+
+
+def ingest_replace_deliveries(spark, root, store=None):
+    """Ingest in which a delivery takes the place of all that older ones left for its day and data type."""
+    return ingest_payloads(spark, root, store, replace=True)
+
+
+def ingest_touched_dates(spark, root, store=None):
+    """Ingest landed deliveries and report per date of the readings table what changed."""
+    from pulsefold.plans.ingest import changes_by_date, ingest
+
+    table = _readings_table(spark, root, _folder(spark, "readings", store))
+    return changes_by_date(table, ingest(table, _payloads(spark, root), _folder(spark, "ingest")))
+
+
+def _analytics_tables(spark, root, out):
+    """The tables of daily metrics and documents in a folder, started from the stored ones."""
+    from pulsefold.sources.store import daily_metrics_table, documents_table
+
+    daily = daily_metrics_table(spark, f"{out}/detailed_metrics").start(read_table(spark, root, "detailed_metrics"))
+    return daily, documents_table(spark, f"{out}/user_analytics").start(read_table(spark, root, "user_analytics"))
 
 
-def refresh_user_analytics(spark, root, as_of=AS_OF):
+def upsert_daily_metrics(spark, root, as_of=AS_OF, out=None):
+    """Store one run's daily metrics in the long daily-metrics table."""
+    from pulsefold.plans.refresh import dates_of
+    from pulsefold.sources.store import daily_metrics_table
+
+    table = daily_metrics_table(spark, _folder(spark, "detailed_metrics", out)).start(read_table(spark, root, "detailed_metrics"))
+    incoming = A.incoming_daily_metrics(_readings(spark, root), as_of)
+    table.upsert(incoming.withColumn("created_at", R._ts(A.to_datetime(as_of))), dates=dates_of(spark, as_of))
+    return table.rows()
+
+
+def refresh_user_analytics(spark, root, as_of=AS_OF, out=None):
     """Batch analytics run for all users and periods; stores metrics and documents."""
-    from pulsefold.plans.refresh import refresh_user_analytics as refresh
-    from pulsefold.plans.refresh import upsert_daily_metrics as upsert
-    from pulsefold.session import run_dir
-    from pulsefold.sources.store import write_table
+    from pulsefold.plans.refresh import refresh_tables
 
-    out = run_dir(spark, "refresh")
-    readings = _readings(spark, root)
-    write_table(upsert(readings, read_table(spark, root, "detailed_metrics"), as_of), f"{out}/detailed_metrics")
-    write_table(refresh(readings, read_table(spark, root, "user_analytics"), as_of), f"{out}/user_analytics")
-    return spark.read.parquet(f"{out}/user_analytics")
+    daily, documents = _analytics_tables(spark, root, _folder(spark, "refresh", out))
+    refresh_tables(_readings(spark, root), daily, documents, as_of)
+    return documents.rows()
 
 
 def backfill_user_analytics(spark, root, first="2026-06-08", last="2026-09-29"):
@@ -605,30 +671,20 @@ def backfill_user_analytics(spark, root, first="2026-06-08", last="2026-09-29"):
     return spark.read.parquet(out).drop("as_of_date")
 
 
-def ingest_and_refresh(spark, root, as_of=AS_OF, store=None):
+def ingest_and_refresh(spark, root, as_of=AS_OF, out=None):
     """Ingest deliveries, then refresh analytics only for users whose readings changed.
 
-    ``store`` is the folder of a readings store to go on with; without it a new one
-    is started from the readings table.
+    ``out`` is the folder of an earlier cycle to go on with.
     """
-    from pulsefold.plans.ingest import merge_flagged, touched_users
-    from pulsefold.plans.refresh import refresh_user_analytics as refresh
-    from pulsefold.plans.refresh import upsert_daily_metrics as upsert
-    from pulsefold.session import run_dir
-    from pulsefold.sources.store import merge_into_store, merge_numbers, read_merge, read_readings_store, write_table
-
-    out = run_dir(spark, "cycle")
-    store = store or f"{out}/readings"
-    incoming = _shredded(spark, root, out)
-    if not merge_numbers(spark, store):
-        merge_into_store(spark, store, _readings(spark, root))
-    number = merge_into_store(spark, store, incoming, merge_flagged)
-    write_table(touched_users(read_merge(spark, store, number)), f"{out}/touched_users")
-    users = spark.read.parquet(f"{out}/touched_users")
-    readings = read_readings_store(spark, store).drop("date")
-    write_table(upsert(readings, read_table(spark, root, "detailed_metrics"), as_of, users), f"{out}/detailed_metrics")
-    write_table(refresh(readings, read_table(spark, root, "user_analytics"), as_of, users), f"{out}/user_analytics")
-    return spark.read.parquet(f"{out}/user_analytics")
+    from pulsefold.plans.ingest import ingest, touched_users
+    from pulsefold.plans.refresh import refresh_tables
+
+    out = _folder(spark, "cycle", out)
+    table = _readings_table(spark, root, f"{out}/readings")
+    users = touched_users(ingest(table, _payloads(spark, root), _folder(spark, "ingest")))
+    daily, documents = _analytics_tables(spark, root, out)
+    refresh_tables(table.rows().join(users, "user_id", "left_semi"), daily, documents, as_of)
+    return documents.rows()
 
 
 def validation_report(spark, root, start=VALIDATION_START, end=VALIDATION_END, user_id=None):
@@ -637,7 +693,7 @@ def validation_report(spark, root, start=VALIDATION_START, end=VALIDATION_END, u
     from pulsefold.session import run_dir
 
     out = run_dir(spark, "validation_report")
-    report, failed = report_of(spark, _readings(spark, root), _rules(spark, root), start, end, user_id)
+    report, failed = report_of(_readings(spark, root), _rules(spark, root), start, end, user_id)
     report.coalesce(1).write.mode("overwrite").json(f"{out}/report")
     failed.select("ts_iso", "user_id", "data_type", "metric_name", "error_message", "value").write.mode("overwrite").json(f"{out}/errors")
     return spark.read.schema(report.schema).json(f"{out}/report")
@@ -787,26 +843,30 @@ def _table_path(root, name):
 
 
 def stream_ingest_payloads(spark, root, out=None):
-    """Streaming ingest of deliveries into the readings store."""
-    from pulsefold.session import run_dir
+    """Streaming ingest of deliveries into the readings table."""
     from pulsefold.streaming.ingest import stream_ingest
 
-    return stream_ingest(spark, _table_path(root, "payloads"), _readings(spark, root), out or run_dir(spark, "stream_ingest"))
+    out = _folder(spark, "stream_ingest", out)
+    return stream_ingest(_table_path(root, "payloads"), _readings_table(spark, root, f"{out}/readings"), out)
 
 
 def stream_user_analytics(spark, root, as_of=AS_OF, out=None):
-    """Streaming refresh of documents for users who received readings."""
-    from pulsefold.session import run_dir
+    """Streaming refresh of daily metrics and documents for users who received readings."""
     from pulsefold.streaming.analytics import stream_user_analytics as run
 
-    docs, _ = run(spark, _table_path(root, "readings"), _readings(spark, root), read_table(spark, root, "user_analytics"),
-                  read_table(spark, root, "detailed_metrics"), as_of, out or run_dir(spark, "stream_analytics"))
-    return docs
+    out = _folder(spark, "stream_analytics", out)
+    return run(_table_path(root, "readings"), _readings(spark, root), *_analytics_tables(spark, root, out), as_of, out)
 
 
 def stream_heart_rate_hourly(spark, root, as_of=AS_OF, out=None):
     """Streaming hourly heart-rate rollup inside the refresh horizon."""
-    from pulsefold.session import run_dir
     from pulsefold.streaming.analytics import stream_heart_rate_hourly as run
 
-    return run(spark, _table_path(root, "readings"), _readings(spark, root), as_of, out or run_dir(spark, "stream_hourly"))
+    return run(spark, _table_path(root, "readings"), _readings(spark, root), as_of, _folder(spark, "stream_hourly", out))
+
+
+def stream_closed_hours(spark, root, as_of=AS_OF, lateness="7 days", out=None):
+    """Streaming hourly heart-rate feed that publishes each hour once, after late readings had time to arrive."""
+    from pulsefold.streaming.analytics import stream_closed_hours as run
+
+    return run(spark, _table_path(root, "readings"), as_of, _folder(spark, "closed_hours", out), lateness)

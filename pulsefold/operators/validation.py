@@ -1,137 +1,76 @@
 """Rule-based validation of readings and data-quality reporting.
 
-Rules live in a small configuration table (one row per data type and rule
-key).  They are read once and compiled into column expressions, so checking
-a reading is a single projection with no join; the rule list is bounded and
-checked before it is compiled.
+Rules are a small table (one row per data type and rule key).  They are gathered per
+data type and joined to the readings, so that any number of rules takes one pass over
+the readings; Spark broadcasts them as long as they are small.  Every figure of a
+report derives from one count per data type and metric name.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulsefold.functions import jsonv as J
+from pulsefold.functions.custom import custom_check_udf, rule_checks_udf
 from pulsefold.functions.pyformat import bound_text, float_text, iso_utc, percent_text
+from pulsefold.session import shared_dir
 
-MAX_RULES = 10000
+KEY = ["user_id", "timestamp", "data_type", "metric_name"]
 
 MSG_JSON = "Invalid JSON format in value field"
 MSG_REQUIRED = "Required value is missing"
 
 
-@dataclass(frozen=True)
-class Rule:
-    data_type: str
-    rule_key: str
-    min_value: float | None
-    max_value: float | None
-    required: bool
-    expected_types: tuple | None
-    jsonb_path: str | None
-
-
-def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read the rule table in stored order (bounded configuration)."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} validation rules")
-    out = []
-    for r in rows:
-        out.append(Rule(r["data_type"], r["rule_key"], r["min_value"], r["max_value"], bool(r["required"]),
-                        tuple(r["expected_types"]) if r["expected_types"] is not None else None, r["jsonb_path"]))
-    return out
-
-
-def rule_types(rules: list[Rule]) -> list[str]:
-    seen = []
-    for r in rules:
-        if r.data_type not in seen:
-            seen.append(r.data_type)
-    return seen
-
-
-def _path_get(v: Column, path: str) -> Column:
-    """Value at a dotted object path (objects only; arrays are not indexed)."""
-    cur = v
-    for step in path.split("."):
-        cur = J.get(cur, step)
-    return cur
+def rules_by_type(rules: DataFrame) -> DataFrame:
+    """Data types that have rules, each with its ``rules`` in stored order."""
+    quote = lambda key: F.when(F.contains(key, F.lit("'")), '"').otherwise("'")
+    step = lambda key: F.concat(F.lit("["), quote(key), key, quote(key), F.lit("]"))
+    path = F.concat(F.lit("$"), F.array_join(F.transform(F.split("jsonb_path", r"\."), step), ""))
+    rule = F.struct(
+        F.monotonically_increasing_id().alias("at"), "rule_key", "min_value", "max_value", F.coalesce("required", F.lit(False)).alias("required"), "expected_types",
+        F.when(F.length("jsonb_path") > 0, path).alias("path"), F.concat(F.lit("$"), step(F.col("rule_key"))).alias("own_path"),
+    )
+    return rules.select("data_type", rule.alias("rule")).groupBy("data_type").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
 
 
-def annotate(rows: DataFrame, rules: list[Rule]) -> DataFrame:
+def annotate(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add every intermediate of the validation to the rows.
 
     Columns added: ``ruled``, ``json_ok``, ``v`` (parsed value), ``rule_key``,
     ``checked`` (variant), ``checked_kind``, ``fail_required``, ``type_msg``,
     ``range_msg``.  Staged projections keep each piece computed once.
     """
-    types = rule_types(rules)
     base = rows.columns
-    dtype = F.col("data_type")
     name = F.col("metric_name")
-    s1 = rows.select(*base, F.try_parse_json("value").alias("v0"))
+    s1 = rows.join(rules_by_type(rules), "data_type", "left").select(*base, "rules", F.try_parse_json("value").alias("v0"))
     s1 = s1.select(
-        *base, "v0",
-        F.when(F.schema_of_variant("v0") == "STRING", F.try_parse_json(F.try_variant_get("v0", "$", "string")))
-        .otherwise(F.col("v0")).alias("v"),
-        (dtype.isin(*types) if types else F.lit(False)).alias("ruled"),
+        *base, "v0", "rules", F.substring_index(name, ".", -1).alias("candidate"),
+        F.when(F.schema_of_variant("v0") == "STRING", F.try_parse_json(F.try_variant_get("v0", "$", "string"))).otherwise(F.col("v0")).alias("v"),
     )
     json_ok = F.col("value").isNull() | (
         F.col("v0").isNotNull() & (F.col("v").isNotNull() | (F.schema_of_variant("v0") != "STRING"))
     )
-    candidate = F.substring_index(name, ".", -1)
-    match = None
-    for t in types:
-        keys = [r.rule_key for r in rules if r.data_type == t]
-        inner = None
-        for k in keys:
-            cond = candidate == F.lit(k)
-            inner = F.when(cond, F.lit(k)) if inner is None else inner.when(cond, F.lit(k))
-        for k in keys:
-            cond = name.contains(k)
-            inner = inner.when(cond, F.lit(k))
-        match = F.when(dtype == t, inner) if match is None else match.when(dtype == t, inner)
-    s2 = s1.select(*base, "v0", "v", "ruled", json_ok.alias("json_ok"),
-                   (match if match is not None else F.lit(None).cast("string")).alias("rule_key"))
-
-    def per_rule(attr, default=None):
-        expr = None
-        for r in rules:
-            val = getattr(r, attr)
-            cond = (dtype == r.data_type) & (F.col("rule_key") == r.rule_key)
-            lit = F.lit(val) if not isinstance(val, tuple) else F.array(*[F.lit(x) for x in val])
-            expr = F.when(cond, lit) if expr is None else expr.when(cond, lit)
-        return expr if expr is not None else F.lit(default)
-
-    # Checked value: jsonb_path, else rule key, "value", the sole key, or the whole value.
+    # The rule of the name's last part, else the first whose key occurs in the name.
+    exact = F.get(F.filter("rules", lambda r: r["rule_key"] == F.col("candidate")), F.lit(0))
+    within = F.get(F.filter("rules", lambda r: name.contains(r["rule_key"])), F.lit(0))
+    s2 = s1.select(*base, "v0", "v", F.col("rules").isNotNull().alias("ruled"), json_ok.alias("json_ok"), F.coalesce(exact, within).alias("rule"))
+
+    # Checked value: the rule's path, else rule key, "value", the sole key, or the whole value.
     obj_map = F.try_variant_get("v", "$", "map<string,variant>")
-    by_key = None
-    for r in rules:
-        cond = (dtype == r.data_type) & (F.col("rule_key") == r.rule_key)
-        pick = _path_get(F.col("v"), r.jsonb_path) if r.jsonb_path else J.get(F.col("v"), r.rule_key)
-        by_key = F.when(cond, pick) if by_key is None else by_key.when(cond, pick)
-    path_rule = per_rule("jsonb_path")
+    rule = lambda field: F.col(f"rule.{field}")
     s3 = s2.select(
-        *base, "v0", "v", "ruled", "json_ok", "rule_key",
-        (by_key if by_key is not None else F.lit(None).cast("variant")).alias("by_key"),
+        *base, "v0", "v", "ruled", "json_ok", rule("rule_key"), rule("min_value"), rule("max_value"), rule("expected_types"),
+        F.coalesce(rule("required"), F.lit(False)).alias("required"), rule("path").isNotNull().alias("has_path"),
+        F.try_variant_get("v", F.coalesce(rule("path"), rule("own_path")), "variant").alias("by_key"),
         J.get(F.col("v"), "value").alias("by_value"),
-        F.size(obj_map).alias("n_keys"),
-        F.map_values(obj_map)[0].alias("sole"),
+        F.when(F.size(obj_map) == 1, F.map_values(obj_map)[0]).alias("sole"),
         J.is_object(F.col("v")).alias("is_obj"),
-        path_rule.isNotNull().alias("has_path"),
-        per_rule("min_value").cast("double").alias("min_value"),
-        per_rule("max_value").cast("double").alias("max_value"),
-        F.coalesce(per_rule("required"), F.lit(False)).alias("required"),
-        per_rule("expected_types").cast("array<string>").alias("expected_types"),
     )
-    checked = F.when(F.col("has_path"), F.col("by_key")).when(
-        F.col("is_obj"),
-        F.coalesce(F.col("by_key"), F.col("by_value"), F.when(F.col("n_keys") == 1, F.col("sole")), F.col("v")),
-    ).otherwise(F.col("v"))
+    checked = F.when(F.col("has_path"), F.col("by_key")).when(F.col("is_obj"), F.coalesce("by_key", "by_value", "sole", "v")).otherwise(F.col("v"))
     s4 = s3.select(*base, "v0", "v", "ruled", "json_ok", "rule_key", "min_value", "max_value", "required",
                    "expected_types", checked.alias("checked"))
     s4 = s4.select("*", J.kind(F.col("checked")).alias("checked_kind"), J.number(F.col("checked")).alias("x"),
@@ -179,8 +118,8 @@ def _checked_text() -> Column:
     return F.when(c.isNull() | F.is_variant_null(c), F.lit(None)).otherwise(F.to_json(c))
 
 
-def verdicts(annotated: DataFrame) -> DataFrame:
-    """One verdict per row: the first failing check decides."""
+def verdicts(annotated: DataFrame, *more) -> DataFrame:
+    """One verdict per row: the first failing check decides.  Columns in ``more`` are kept."""
     unruled = ~F.col("ruled")
     msg = (
         F.when(unruled, F.lit(None))
@@ -197,109 +136,111 @@ def verdicts(annotated: DataFrame) -> DataFrame:
               F.when(F.col("v").isNull() | F.is_variant_null("v"), F.lit(None)).otherwise(F.to_json("v")))
         .otherwise(_checked_text())
     )
-    out = annotated.select("user_id", "timestamp", "data_type", "metric_name", msg.alias("error_message"), value.alias("value"),
-                           F.spark_partition_id().alias("task_partition"))
-    return out.select("user_id", "timestamp", "data_type", "metric_name",
-                      F.col("error_message").isNull().alias("is_valid"), "error_message", "value")
-
+    judged = annotated.select(*KEY, msg.alias("message"), value.alias("value"), *more, F.spark_partition_id().alias("task"))
+    # The number of the task keeps later filters above this projection (see _failing).
+    message = F.when(F.col("task") >= 0, F.col("message"))
+    names = judged.columns[len(KEY) + 2 : -1]
+    return judged.select(*KEY, message.isNull().alias("is_valid"), message.alias("error_message"), "value", *names)
 
-def validate_readings(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    return verdicts(annotate(rows, rules))
 
+def validate_readings(rows: DataFrame, rules: DataFrame, checks: dict[tuple[str, str], Callable] | None = None) -> DataFrame:
+    """A verdict for every reading; ``checks`` gives some rules, by data type and rule key, a function of the caller's.
 
-def check_json(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    a = annotate(rows, rules).filter("ruled")
-    return a.select("user_id", "timestamp", "data_type", "metric_name", "json_ok",
-                    F.when(~F.col("json_ok"), F.lit(MSG_JSON)).alias("error_message"))
+    Such a function takes a checked value that isn't null and passed all other checks,
+    and returns whether it is valid, and a message.  An error that it raises becomes the
+    message.  Only those values go to Python.
+    """
+    annotated = annotate(rows, rules)
+    if not checks:
+        return verdicts(annotated)
+    asked = [(F.col("data_type") == data_type) & (F.col("rule_key") == rule_key) for data_type, rule_key in checks]
+    has_check = F.lit(False)
+    for own in asked:
+        has_check = has_check | own
+    shared_dir(rows.sparkSession)
+    judged = verdicts(annotated, F.coalesce(has_check & ~F.col("is_null"), F.lit(False)).alias("has_check"), "rule_key").checkpoint()
+    open_rows = F.col("has_check") & F.col("is_valid")
+    checked = judged.where(open_rows).withColumn("r", rule_checks_udf(checks)("data_type", "rule_key", "value"))
+    checked = checked.select(*KEY, "r.is_valid", "r.error_message", "value")
+    return judged.where(~open_rows).drop("has_check", "rule_key").unionByName(checked)
 
 
-def match_rules(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    a = annotate(rows, rules).filter("ruled")
-    return a.select("user_id", "timestamp", "data_type", "metric_name", "rule_key")
+def check_json(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Whether the value of each reading that has rules can be read as JSON."""
+    a = annotate(rows.join(rules, "data_type", "left_semi"), rules)
+    return a.select(*KEY, "json_ok", F.when(~F.col("json_ok"), F.lit(MSG_JSON)).alias("error_message"))
 
 
-def select_checked_value(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    a = annotate(rows, rules).filter(F.col("ruled") & F.col("json_ok") & F.col("rule_key").isNotNull())
-    return a.select("user_id", "timestamp", "data_type", "metric_name", "rule_key", _checked_text().alias("checked"))
+def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rule key that applies to each reading of a type that has rules."""
+    return annotate(rows.join(rules, "data_type", "left_semi"), rules).select(*KEY, "rule_key")
 
 
-def _annotated(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Annotated rows, checkpointed to the shared folder before any filter.
+def _failing(rows: DataFrame, rules: DataFrame, applies: Column, *columns: Column) -> DataFrame:
+    """Readings with a rule and readable JSON for which ``applies`` holds.
 
-    Filtering straight on the derived columns makes the optimizer inline
-    every derived expression into the filter; reading them back from the
-    checkpoint keeps each expression evaluated once per row.
+    The number of the task is read again after the filter: that keeps the filter above
+    the projection, where every derived column is computed once.
     """
-    from pulsefold.session import shared_dir
-
-    shared_dir(rows.sparkSession)
-    return annotate(rows, rules).checkpoint(eager=True)
+    passed = F.col("json_ok") & F.col("rule_key").isNotNull() & applies
+    found = annotate(rows.join(rules, "data_type", "left_semi"), rules).select(*KEY, *columns, passed.alias("passed"), F.spark_partition_id().alias("task"))
+    names = found.columns[len(KEY) : -2]
+    return found.where("passed").select(*KEY, *(F.when(F.col("task") >= 0, F.col(c)).alias(c) for c in names))
 
 
-def _checked_rows(rows, rules):
-    return _annotated(rows, rules).filter(F.col("ruled") & F.col("json_ok") & F.col("rule_key").isNotNull())
+def select_checked_value(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The part of each reading's value that its rule checks, as JSON text."""
+    return _failing(rows, rules, F.lit(True), F.col("rule_key"), _checked_text().alias("checked"))
 
 
-def check_required(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    a = _checked_rows(rows, rules).filter("fail_required")
-    return a.select("user_id", "timestamp", "data_type", "metric_name", F.lit(MSG_REQUIRED).alias("error_message"))
+def check_required(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Readings that lack a required value."""
+    return _failing(rows, rules, F.col("fail_required"), F.lit(MSG_REQUIRED).alias("error_message"))
 
 
-def check_type(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    a = _checked_rows(rows, rules).filter(F.col("type_msg").isNotNull())
-    return a.select("user_id", "timestamp", "data_type", "metric_name", F.col("type_msg").alias("error_message"))
+def check_type(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Readings whose checked value is of a type that the rule doesn't allow."""
+    return _failing(rows, rules, F.col("type_msg").isNotNull(), F.col("type_msg").alias("error_message"))
 
 
-def check_range(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    a = _checked_rows(rows, rules).filter(F.col("range_msg").isNotNull())
-    return a.select("user_id", "timestamp", "data_type", "metric_name", F.col("range_msg").alias("error_message"))
+def check_range(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Readings whose checked number is out of the rule's bounds."""
+    return _failing(rows, rules, F.col("range_msg").isNotNull(), F.col("range_msg").alias("error_message"))
 
 
-def check_custom(rows: DataFrame, rules: list[Rule], check) -> DataFrame:
+def check_custom(rows: DataFrame, rules: DataFrame, check: Callable) -> DataFrame:
     """Run a Python check ``value -> (ok, message)`` on each checked value.
 
     The check runs in an Arrow-batched pandas UDF over the checked values'
     JSON text; an exception becomes ``Custom validation error: <e>``.
     """
-    from pulsefold.functions.custom import custom_check_udf
-
-    run = custom_check_udf(check)
-    a = _checked_rows(rows, rules).select("user_id", "timestamp", "data_type", "metric_name", _checked_text().alias("checked"))
-    return a.select("user_id", "timestamp", "data_type", "metric_name", "checked", run(F.col("checked")).alias("r")).select(
-        "user_id", "timestamp", "data_type", "metric_name", "checked", "r.is_valid", "r.error_message"
-    )
+    a = select_checked_value(rows, rules)
+    return a.select(*KEY, "checked", custom_check_udf(check)(F.col("checked")).alias("r")).select(*KEY, "checked", "r.is_valid", "r.error_message")
 
 
 def type_stats(results: DataFrame) -> DataFrame:
-    """Per data type: total, valid, invalid and the sorted distinct metric names.
+    """Per data type: total, valid and invalid readings and the sorted distinct metric names.
 
-    The metric-name set per type is built from a pre-aggregated distinct
-    (type, name) frame, so no group ever collects raw rows.
+    Readings are counted per type and metric name first, so no group ever collects raw rows.
     """
-    counts = results.groupBy("data_type").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if("is_valid").alias("valid_records"),
-        F.count_if(~F.col("is_valid")).alias("invalid_records"),
-    )
-    names = results.select("data_type", "metric_name").distinct().groupBy("data_type").agg(
-        F.sort_array(F.collect_list("metric_name")).alias("metrics")
+    counts = results.groupBy("data_type", "metric_name").agg(F.count(F.lit(1)).alias("total"), F.count_if("is_valid").alias("valid"))
+    return counts.groupBy("data_type").agg(
+        F.sum("total").alias("total_records"), F.sum("valid").alias("valid_records"), (F.sum("total") - F.sum("valid")).alias("invalid_records"),
+        F.sort_array(F.collect_list("metric_name")).alias("metrics"),
     )
-    return counts.join(names, "data_type")
 
 
-def quality_scores(results: DataFrame, rules: list[Rule]) -> DataFrame:
-    types = rule_types(rules)
-    g = results.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if("is_valid").alias("valid"),
-        F.count_distinct(F.when(F.col("data_type").isin(*types), F.col("data_type"))).alias("present"),
-    )
-    n_types = float(len(types)) if types else 0.0
-    return g.select(
-        F.when(F.col("total") > 0, F.col("valid") / F.col("total") * 100.0).otherwise(F.lit(0.0)).alias("validity_score"),
-        F.when((F.col("total") > 0) & F.lit(n_types > 0), F.col("present") / F.lit(n_types if n_types else 1.0) * 100.0)
-        .otherwise(F.lit(0.0)).alias("completeness_score"),
-    )
+def ruled_types(rules: DataFrame) -> DataFrame:
+    """Data types that have rules."""
+    return rules.select("data_type").where("data_type IS NOT NULL").distinct()
+
+
+def quality_scores(stats: DataFrame, rules: DataFrame) -> DataFrame:
+    """Share of valid readings, and share of the data types with rules that have readings; ``stats`` is from ``type_stats``."""
+    both = ruled_types(rules).withColumn("ruled", F.lit(1)).join(stats, "data_type", "full")
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole) * 100.0, F.lit(0.0))
+    present = F.count_if(F.col("ruled").isNotNull() & F.col("total_records").isNotNull())
+    return both.agg(share(F.sum("valid_records"), F.sum("total_records")).alias("validity_score"), share(present, F.count("ruled")).alias("completeness_score"))
 
 
 def error_distribution(stats: DataFrame) -> DataFrame:
@@ -310,25 +251,21 @@ def error_distribution(stats: DataFrame) -> DataFrame:
     )
 
 
-def missing_data_types(present_types: DataFrame, rules: list[Rule], spark) -> DataFrame:
-    """Ruled data types with no reading (``present_types`` has ``data_type``)."""
-    ruled = spark.createDataFrame([(t,) for t in rule_types(rules)], "data_type string")
-    return ruled.join(present_types.select("data_type").distinct(), "data_type", "left_anti")
+def missing_data_types(present: DataFrame, rules: DataFrame) -> DataFrame:
+    """Data types with rules but no reading (``present`` has ``data_type``)."""
+    return ruled_types(rules).join(present, "data_type", "left_anti")
 
 
-def recommendations(scores: DataFrame, stats: DataFrame, missing: DataFrame, rules: list[Rule], start, end) -> DataFrame:
-    """Ordered plain-language advice from the scores and per-type statistics.
+def recommendations(stats: DataFrame, rules: DataFrame, start, end) -> DataFrame:
+    """Ordered plain-language advice from the per-type statistics, which should be stored: they are read several times.
 
     All inputs are per-run summaries (one row, or one row per data type),
     so the final numbering runs over a handful of rows.
     """
-    import datetime as dt
-
     days = (dt.date.fromisoformat(str(end)) - dt.date.fromisoformat(str(start))).days + 1
-    types = rule_types(rules)
     one = F.lit(1).alias("k")
-    miss = missing.agg(F.sort_array(F.collect_list("data_type")).alias("m")).select(one, "m")
-    head = scores.select(one, "validity_score", "completeness_score").join(miss, "k")
+    miss = missing_data_types(stats, rules).agg(F.sort_array(F.collect_list("data_type")).alias("m")).select(one, "m")
+    head = quality_scores(stats, rules).select(one, "validity_score", "completeness_score").join(miss, "k")
     validity = head.select(
         F.lit(1).alias("grp"), F.lit("").alias("data_type"),
         F.when(F.col("validity_score") < 95, F.concat(
@@ -349,7 +286,7 @@ def recommendations(scores: DataFrame, stats: DataFrame, missing: DataFrame, rul
                  F.lit("%, which is above the threshold of 10%. ("), F.col("invalid_records").cast("string"),
                  F.lit(" out of "), F.col("total_records").cast("string"), F.lit(" records are invalid)")).alias("message"),
     )
-    few = stats.filter(F.col("data_type").isin(*types) & (F.col("total_records") < days)).select(
+    few = stats.join(ruled_types(rules), "data_type", "left_semi").where(F.col("total_records") < days).select(
         F.lit(4).alias("grp"), "data_type",
         F.concat(F.col("data_type"), F.lit(" has fewer records ("), F.col("total_records").cast("string"),
                  F.lit(f") than expected for the date range ({days} days). Some days may be missing data.")).alias("message"),
@@ -365,13 +302,8 @@ def recommendations(scores: DataFrame, stats: DataFrame, missing: DataFrame, rul
     return ranked.select(F.row_number().over(whole.orderBy("grp", "data_type")).cast("int").alias("seq"), "message")
 
 
-def errors(results: DataFrame, materialize: bool = False) -> DataFrame:
+def errors(results: DataFrame) -> DataFrame:
     """Every failed reading with its ISO-8601 time, message and value."""
-    if materialize:
-        from pulsefold.session import shared_dir
-
-        shared_dir(results.sparkSession)
-        results = results.checkpoint(eager=True)
     return results.filter(~F.col("is_valid")).select(
         "user_id", "data_type", "metric_name", "timestamp", iso_utc(F.col("timestamp")).alias("ts_iso"),
         "error_message", "value",

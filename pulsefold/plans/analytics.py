@@ -57,10 +57,9 @@ def windowed_rows(readings: DataFrame, as_of, periods=R.PERIODS, current: bool =
 class PeriodDays:
     """Daily metrics and reading presence per (time_range, user)."""
 
-    def __init__(self, daily: DataFrame, presence: DataFrame, first_rows: DataFrame):
+    def __init__(self, daily: DataFrame, presence: DataFrame):
         self.daily = daily
         self.presence = presence
-        self.first_rows = first_rows
 
 
 def period_days(readings: DataFrame, as_of, periods=R.PERIODS, current: bool = True, intraday: str = "first") -> PeriodDays:
@@ -68,6 +67,9 @@ def period_days(readings: DataFrame, as_of, periods=R.PERIODS, current: bool = T
     as_of_dt = to_datetime(as_of)
     rows = windowed_rows(readings, as_of_dt, periods, current)
     windows = window_table(as_of_dt, periods)
+    # A user has readings in a window if their last one up to as_of lies in it: a scan of two columns tells.
+    last = windowed_rows(readings, as_of_dt, periods, current=False).groupBy("user_id").agg(F.max("timestamp").alias("last"))
+    presence = last.select(F.explode(F.filter(windows, lambda w: F.col("last") >= w["lo"])).alias("w"), "user_id").select("w.time_range", "user_id")
     midnight = as_of_dt.time() == dt.time(0)
     if midnight:
         # Windows share whole days: compute once, fan the daily rows out.
@@ -79,9 +81,6 @@ def period_days(readings: DataFrame, as_of, periods=R.PERIODS, current: bool = T
             daily = D.daily_metrics_from_rows(day_rows, [], "timestamp")
         fan = F.explode(F.filter(windows, lambda w: F.col("date") >= w["start_date"])).alias("w")
         daily_w = daily.select(fan, "*").select("w.time_range", *daily.columns)
-        last_day = day_rows.groupBy("user_id").agg(F.max("date").alias("date"))
-        presence = last_day.select(fan, "user_id").select("w.time_range", "user_id")
-        first_rows = day_rows
     else:
         fan = F.explode(F.filter(windows, lambda w: F.col("timestamp") >= w["lo"])).alias("w")
         rows_w = rows.select(fan, "*").select("w.time_range", *rows.columns)
@@ -91,9 +90,7 @@ def period_days(readings: DataFrame, as_of, periods=R.PERIODS, current: bool = T
         else:
             day_rows = rows_w.withColumn("date", F.to_date("timestamp"))
             daily_w = D.daily_metrics_from_rows(day_rows, WINDOW_KEYS, "timestamp")
-        presence = day_rows.select("time_range", "user_id").distinct()
-        first_rows = day_rows
-    return PeriodDays(daily_w, presence, first_rows)
+    return PeriodDays(daily_w, presence)
 
 
 def window_dates(df: DataFrame, as_of, periods=R.PERIODS) -> DataFrame:
@@ -105,7 +102,11 @@ def window_dates(df: DataFrame, as_of, periods=R.PERIODS) -> DataFrame:
 
 def user_analytics_documents(readings: DataFrame, as_of, periods=R.PERIODS, current: bool = True) -> DataFrame:
     """The analytics document of every user and period."""
-    pdays = period_days(readings, as_of, periods, current)
+    return documents_of(period_days(readings, as_of, periods, current), as_of, periods)
+
+
+def documents_of(pdays: PeriodDays, as_of, periods=R.PERIODS) -> DataFrame:
+    """Documents from daily metrics that are known already."""
     docs = P.analytics_documents(pdays.presence, pdays.daily, WINDOW_KEYS)
     docs = window_dates(docs, as_of, periods)
     return docs.select(
@@ -138,9 +139,13 @@ def incoming_daily_metrics(readings: DataFrame, as_of, periods=R.PERIODS, curren
     For a (user, date, metric) present in several windows, the value of the
     longest window is stored, as the longest window is written last.
     """
-    pdays = period_days(readings, as_of, periods, current)
+    return stored_daily_metrics(period_days(readings, as_of, periods, current).daily, periods)
+
+
+def stored_daily_metrics(daily: DataFrame, periods=R.PERIODS) -> DataFrame:
+    """One value per user, date and metric from the daily metrics of all windows: the longest window's."""
     rank = F.create_map(*[x for name, days in periods for x in (F.lit(name), F.lit(days))])
-    long = daily_metrics_long(pdays.daily, WINDOW_KEYS).withColumn("rank", rank[F.col("time_range")])
+    long = daily_metrics_long(daily, WINDOW_KEYS).withColumn("rank", rank[F.col("time_range")])
     return long.groupBy("user_id", "date", "metric_name").agg(
         F.max_by("metric_value", "rank").alias("metric_value")
     )

@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.operators import validation as V
 from pulsefold.operators.readings import scan_date_range
+from pulsefold.session import shared_dir
 
 
-def validation_report(spark: SparkSession, readings: DataFrame, rules: list[V.Rule], start, end, user_id=None) -> tuple[DataFrame, DataFrame]:
+def validation_report(readings: DataFrame, rules: DataFrame, start, end, user_id=None) -> tuple[DataFrame, DataFrame]:
     """(one-row report, every failed row) for a date range.
 
     Per-type statistics are tiny (one row per data type), so the report row
     is assembled from them; the failed rows stay a distributed frame and are
     written beside the report rather than nested into one row.
     """
-    from pulsefold.session import shared_dir
-
-    rows = scan_date_range(readings, start, end, user_id)
-    shared_dir(spark)
-    # Verdicts feed five branches: compute them once, reliably, in the shared folder.
-    results = V.validate_readings(rows, rules).checkpoint(eager=True)
-    stats = V.type_stats(results)
-    scores = V.quality_scores(results, rules)
-    missing = V.missing_data_types(stats.select("data_type"), rules, spark)
-    recs = V.recommendations(scores, stats, missing, rules, start, end)
+    results = V.validate_readings(scan_date_range(readings, start, end, user_id), rules)
+    shared_dir(readings.sparkSession)
+    stats = V.type_stats(results).checkpoint()
+    scores = V.quality_scores(stats, rules)
+    missing = V.missing_data_types(stats, rules)
+    recs = V.recommendations(stats, rules, start, end)
     k = F.lit(1).alias("k")
     totals = stats.agg(
         F.coalesce(F.sum("total_records"), F.lit(0)).cast("bigint").alias("total_records"),
@@ -45,22 +42,18 @@ def validation_report(spark: SparkSession, readings: DataFrame, rules: list[V.Ru
     return report, V.errors(results)
 
 
-def quality_scores_by_user(readings: DataFrame, rules: list[V.Rule], start, end) -> DataFrame:
+def quality_scores_by_user(readings: DataFrame, rules: DataFrame, start, end) -> DataFrame:
     """Counts, validity and completeness for every user in one pass."""
-    rows = scan_date_range(readings, start, end)
-    results = V.validate_readings(rows, rules)
-    types = V.rule_types(rules)
-    g = results.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if("is_valid").alias("valid_records"),
-        F.count_if(~F.col("is_valid")).alias("invalid_records"),
-        F.collect_set(F.when(F.col("data_type").isin(*types), F.col("data_type"))).alias("present"),
-    )
-    all_types = F.array(*[F.lit(t) for t in types]) if types else F.array().cast("array<string>")
-    n = float(len(types)) or 1.0
-    return g.select(
+    results = V.validate_readings(scan_date_range(readings, start, end), rules)
+    ruled = V.ruled_types(rules).agg(F.sort_array(F.collect_list("data_type"))).scalar()
+    users = results.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total_records"), F.count_if("is_valid").alias("valid_records"), F.count_if(~F.col("is_valid")).alias("invalid_records"),
+        F.collect_set("data_type").alias("present"),
+    ).withColumn("ruled", ruled)
+    missing = F.array_except("ruled", "present")
+    return users.select(
         "user_id", "total_records", "valid_records", "invalid_records",
         (F.col("valid_records") / F.col("total_records") * 100.0).alias("validity_score"),
-        (F.size("present") / F.lit(n) * 100.0 if types else F.lit(0.0)).alias("completeness_score"),
-        F.sort_array(F.array_except(all_types, F.col("present"))).alias("missing_types"),
+        F.coalesce(F.try_divide(F.size("ruled") - F.size(missing), F.size("ruled")) * 100.0, F.lit(0.0)).alias("completeness_score"),
+        missing.alias("missing_types"),
     )

@@ -31,4 +31,12 @@ TABLES = {
     "validation_rules": VALIDATION_RULES,
 }
 
+#: The fourteen kinds of data that devices deliver.
+DATA_TYPES = [
+    "steps", "stats", "heart_rate", "hrv", "stress", "sleep", "resting_hr", "respiration",
+    "intensity_minutes", "body_battery", "spo2", "max_metrics", "fitness_age", "floors",
+]
+
 READING_KEY = ["user_id", "timestamp", "data_type", "metric_name"]
+DAILY_KEY = ["user_id", "date", "metric_name"]
+DOCUMENT_KEY = ["user_id", "analytics_type", "time_range", "start_date", "end_date"]

@@ -84,11 +84,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 
-
-
-def subfolders(spark: SparkSession, path: str) -> dict[str, bool]:
-    """Names of the folders in a path, on any Hadoop file system, and whether Spark wrote each to the end."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()] if fs.exists(jpath) else []
-    return {name: path_exists(spark, f"{path}/{name}/_SUCCESS") for name in names}

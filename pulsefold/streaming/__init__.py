@@ -1,7 +1,6 @@
-"""Structured Streaming jobs: ingest, analytics refresh, hourly rollup.
+"""Structured Streaming jobs: ingest, analytics refresh, hourly rollups.
 
-Every stream uses ``foreachBatch`` with an idempotent write keyed by the
-micro-batch id (a replayed batch overwrites its own output), a checkpoint
-for restart, and a keyed "newest version wins" merge when the table is
-read, so re-delivered or replayed data never counts twice.
+Streams that store something use ``foreachBatch`` with the same upserts as the batch
+jobs, so that replayed or re-delivered data never counts twice, and a checkpoint to
+resume from.
 """
