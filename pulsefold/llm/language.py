@@ -35,6 +35,11 @@ def subword_buckets(text: bytes, buckets: int) -> np.ndarray:
     return np.array(rows)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; digits in other shapes are none."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 @dataclass
 class LanguageModel:
     """Class scores per subword bucket (embedding times output weights), their bias, and the calibration."""
@@ -68,8 +73,11 @@ def train(texts: list[bytes], labels: list[str], width: int = 16, buckets: int =
     """Fit embeddings and softmax by stochastic gradient descent on four fifths of the texts.
 
     The last fifth sets the sharpness of the probabilities and the least score at
-    which answers reach ``precision``; lower ones count as rejected.
+    which answers reach ``precision``; lower ones count as rejected.  Without any text
+    the model only answers ``und``.
     """
+    if not texts:
+        return LanguageModel([UNDETERMINED], np.zeros((buckets, 1), np.float32), np.zeros(1, np.float32), least_score=1.0)
     languages = sorted(set(labels))
     features = np.zeros((len(texts), buckets), np.float32)
     for row, text in zip(features, texts):
@@ -125,7 +133,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in (part for whole in batches for part in slices(whole, text_col, _SLICE_BYTES)):
-            letters = np.array([bool(t and _LETTER.search(t)) for t in batch.column(1).to_pylist()])
+            letters = np.array([own.languages != [UNDETERMINED] and has_letter(t or "") for t in batch.column(1).to_pylist()])
             chances = own.predict([t or b"" for t in utf8(batch.column(1))])
             names = [own.languages[i] if ok else UNDETERMINED for i, ok in zip(chances.argmax(axis=1), letters)]
             score = np.where(letters, chances.max(axis=1), 0.0).clip(0, 1)

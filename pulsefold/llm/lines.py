@@ -18,7 +18,7 @@ def spaced(line: Column) -> Column:
 
 def masked(line: Column) -> Column:
     """A spaced line with every token that holds a digit taken for a changing field."""
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ 0-9]*[0-9][^ ]*", FIELD)).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
 
 
 def leaf(line: Column, depth: int) -> Column:
@@ -80,14 +80,16 @@ def templates(variants: DataFrame, least_docs: int, agreement: float) -> DataFra
 def recurring_lines(docs: DataFrame, least_docs: int, depth: int, agreement: float, least_words: int, long_words: int) -> DataFrame:
     """Lines (id, at) that recur word for word or by their template, but for those in the first document.
 
-    Only leaves with lines from enough documents are searched for templates.  What
+    Lines are cut and masked once, and written.  Only leaves with lines from enough
+    documents are searched for templates.  What
     is known of leaves and lines is written before it is joined back: then Spark can
     split the join where one leaf or line holds much of the collection.
     """
     tree = _lines(docs, depth, least_words)
-    lines = stored(tree.select("id", "at", "words", "leaf", F.xxhash64("own").alias("hash")), "lines")
+    masked_line = F.when(F.col("leaf").isNotNull(), F.col("line")).alias("line")
+    lines = stored(tree.select("id", "at", "words", "leaf", F.xxhash64("own").alias("hash"), F.xxhash64("line").alias("key"), masked_line), "lines")
     busy = stored(lines.where("leaf IS NOT NULL").select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf"), "busy-leaves")
-    found = stored(tree.join(busy, "leaf", "left_semi").select("id", "at", "leaf", "line", F.xxhash64("line").alias("key")), "template-lines")
+    found = lines.join(busy, "leaf", "left_semi").select("id", "at", "leaf", "line", "key")
     per_line = found.select("leaf", "key", "id").distinct().groupBy("leaf", "key").agg(F.count("*").alias("docs"))
     variants = stored(per_line.join(found.select("leaf", "key", "line").distinct(), ["leaf", "key"]), "template-variants")
 
@@ -113,6 +115,8 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 5, depth: int = 3, a
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     dropped = recurring_lines(own, least_docs, depth, agreement, least_words, long_words).groupBy("id").agg(F.collect_set("at").alias("__dropped")).withColumnRenamed("id", "__id")
     joined = docs.join(dropped.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("__id")), "left")
-    left = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda _, i: ~F.array_contains("__dropped", i)), "\n")
-    text = F.when(F.col("__dropped").isNull(), docs[text_col]).otherwise(left)
-    return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
+    cut = joined.select(*(docs[c] for c in docs.columns), "__dropped", F.when(F.col("__dropped").isNotNull(), F.split(docs[text_col], "\n")).alias("__lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__dropped")
+    left = F.array_join(F.transform(kept, lambda i: F.get("__lines", i)), "\n")
+    text = F.when(F.col("__dropped").isNull(), F.col(text_col)).otherwise(left)
+    return cut.select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns))

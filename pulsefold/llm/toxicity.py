@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 from pulsefold.llm.common import slices, utf8
 from pulsefold.llm.hashing import Sequences, mixed
 
-#: Words are tagged in chains of so many, which bounds the work per step.
-CHAIN = 128
+#: Long texts are tagged in chains of so many words, which bounds the work per step.  Each
+#: chain is read with the words around it, so that no tag depends on where a chain is cut.
+CHAIN, AROUND = 256, 32
 
 #: Word features are weighed by hash bucket; the first bucket stands for a feature that a word lacks.
 BUCKET_BITS = 20
@@ -97,10 +98,11 @@ class ToxicityModel:
             return scores
         chains = [np.arange(a, b, CHAIN) for a, b in zip(words.bounds, words.bounds[1:])]
         first = np.concatenate(chains)
-        last = np.minimum(first + CHAIN, np.repeat(words.bounds[1:], [len(c) for c in chains]))
-        places = first[:, None] + np.arange(CHAIN)
-        inside = places < last[:, None]
-        odds = chain_odds(np.where(inside, scores[np.minimum(places, len(scores) - 1)], -30.0), self.change)[0][inside]
+        begin, end = (np.repeat(b, [len(c) for c in chains]) for b in (words.bounds[:-1], words.bounds[1:]))
+        places = np.maximum(begin, first - AROUND)[:, None] + np.arange(min(CHAIN + 2 * AROUND, int(np.diff(words.bounds).max()) + 1))
+        inside = places < end[:, None]
+        own = (places >= first[:, None]) & (places < np.minimum(first + CHAIN, end)[:, None])
+        odds = chain_odds(np.where(inside, scores[np.minimum(places, len(scores) - 1)], -30.0), self.change)[0][own]
         return odds / (1 + odds)
 
     def evidence(self, marginals: np.ndarray) -> list[float]:
@@ -151,6 +153,9 @@ def train(texts: list[bytes], toxic: list[bool], epochs: int = 15, rate: float =
     others are not.  The field learns from stretches of words around them and from
     stretches of the other documents.  A shorter document is padded to a stretch;
     the padding counts as not toxic, as in scoring, and teaches nothing.
+
+    Where no word tells toxic texts from others (no labels, labels of one kind only, or
+    chance), every text gets the same score, below 0.5: such a model rejects nothing.
     """
     telling = telling_features(texts, toxic)
     random = np.random.default_rng(seed)
@@ -166,7 +171,7 @@ def train(texts: list[bytes], toxic: list[bool], epochs: int = 15, rate: float =
             tags.append(np.pad(marked[start : start + stretch], (0, padding)))
             sizes.append(stretch - padding)
     share = (sum(toxic) + 0.5) / (len(toxic) + 1)
-    model = ToxicityModel(np.zeros(1 << BUCKET_BITS), np.ones((2, 2)), np.array([math.log(share / (1 - share)), 0.0, 0.0]))
+    model = ToxicityModel(np.zeros(1 << BUCKET_BITS), np.ones((2, 2)), np.array([min(math.log(share / (1 - share)), -0.1), 0.0, 0.0]))
     if not any(t.any() for t in tags):
         return model
     index, target, inside = np.array(rows), np.array(tags, float), np.arange(stretch) < np.array(sizes)[:, None]

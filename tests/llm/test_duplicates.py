@@ -155,3 +155,10 @@ def test_one_leaf_can_hold_several_templates(spark):
     texts = [shape.format(f"{'abcdef'[i]}{'xyz'[k]}") for i in range(6) for k, shape in enumerate(shapes)]
     out = [r.text for r in lines.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()]
     assert out == texts[:3] + [""] * 15
+
+
+def test_a_document_of_very_many_repeated_lines(spark):
+    many = [f"line {'abcdefghij'[i % 10]} stays here" if i % 2 else "this line is everywhere" for i in range(100_000)]
+    texts = ["this line is everywhere\nfirst", "\n".join(many), None]
+    out = [r.text for r in lines.drop_recurring_lines(documents(spark, texts), least_docs=2).orderBy("doc_id").collect()]
+    assert out == [texts[0], "\n".join(m for m in many if "everywhere" not in m), None]
