@@ -1,8 +1,11 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from pulsefold import jobs
 from pulsefold.operators import readings as R
 from pulsefold.sources import store as S
-from tests.helpers import readings
+from tests.helpers import PAYLOAD_SCHEMA, readings
 
 T0 = dt.datetime(2025, 6, 1, 8)
 
@@ -34,29 +37,86 @@ def test_first_reading_keeps_earliest_even_null(spark):
     assert r.value is None and r.first_ts == T0 and r.last_ts == T0 + dt.timedelta(hours=1)
 
 
-def test_merge_writes_only_touched_dates(spark, tmp_path):
+def files(folder):
+    return {p: p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_upsert_writes_only_dates_that_change(spark, tmp_path):
     day = dt.timedelta(days=1)
     first = [(u, T0 + d * day, "stress", "stress.stress", f"{u}{d}") for u in (1, 2) for d in range(4)] + [(3, None, "stress", "stress.stress", "undated")]
     later = dt.datetime(2025, 7, 1)
     second = [(1, T0 + day, "stress", "stress.stress", "new", later), (4, T0 + 9 * day, "stress", "stress.stress", "added", later)]
     third = [(3, None, "stress", "stress.stress", "dated later", later)]
-    store = f"{tmp_path}/store"
-    rows = []
-    for number, batch in enumerate((first, second, third, third)):
-        before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
-        assert S.merge_into_store(spark, store, readings(spark, batch)) == number
-        assert before.items() <= {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}.items()
+    same = [(1, T0 + day, "stress", "stress.stress", "new", later), (2, T0, "stress", "stress.stress", "stale", dt.datetime(2025, 5, 1))]
+    table = S.readings_table(spark, f"{tmp_path}/table").start(readings(spark, first))
+    rows = list(first)
+    for batch, written in ((second, {"date=2025-06-02", "date=2025-06-10"}), (third, {"date=__HIVE_DEFAULT_PARTITION__"}), (third, set()), (same, set())):
+        before = files(tmp_path / "table")
+        table.upsert(readings(spark, batch))
+        after = files(tmp_path / "table")
+        assert {p.parent.name for p in after.keys() - before.keys()} == written
+        assert all(after.get(p) == t for p, t in before.items() if p.parent.name not in written)
         rows += batch
-        expected = R.current_readings(readings(spark, rows)).collect()
-        assert sorted(map(str, S.read_readings_store(spark, store).drop("date").collect())) == sorted(map(str, expected))
-    assert {p.name for p in (tmp_path / "store/merge=1").glob("date=*")} == {"date=2025-06-02", "date=2025-06-10"}
-
-
-def test_unfinished_merge_is_not_read(spark, tmp_path):
-    store = f"{tmp_path}/store"
-    S.merge_into_store(spark, store, readings(spark, [(1, T0, "stress", "stress.stress", "kept")]))
-    S.write_readings(readings(spark, [(1, T0, "stress", "stress.stress", "partial")]), f"{store}/merge=1")
-    (tmp_path / "store/merge=1/_SUCCESS").unlink()
-    assert [r.value for r in S.read_readings_store(spark, store).collect()] == ["kept"]
-    assert S.merge_into_store(spark, store, readings(spark, [(2, T0, "stress", "stress.stress", "next")])) == 2
-    assert sorted(r.value for r in S.read_readings_store(spark, store).collect()) == ["kept", "next"]
+        assert sorted(map(str, table.rows().collect())) == sorted(map(str, R.current_readings(readings(spark, rows)).collect()))
+
+
+def test_an_upsert_that_broke_off_is_repeated(spark, tmp_path):
+    table = S.readings_table(spark, f"{tmp_path}/table").start(readings(spark, [(1, T0, "stress", "stress.stress", "kept")]))
+    more = readings(spark, [(u, T0 + u * dt.timedelta(days=1), "stress", "stress.stress", "more") for u in range(3)])
+    table._write(more.where("user_id = 1").withColumn("date", F.to_date("timestamp")), table.path)
+    table.upsert(more)
+    assert sorted((r.user_id, r.value) for r in table.rows().collect()) == [(0, "more"), (1, "kept"), (1, "more"), (2, "more")]
+
+
+def delivery(payload, fetched, date="2025-06-01", kind="spo2", user=1):
+    return user, date, kind, payload, fetched
+
+
+def ingested(spark, root, store, deliveries, replace=True):
+    """Readings after ingesting deliveries, as {(user, metric name): value}."""
+    spark.createDataFrame(deliveries, PAYLOAD_SCHEMA).write.mode("overwrite").parquet(f"{root}/payloads.parquet")
+    rows = jobs.ingest_payloads(spark, root, store, replace=replace).collect()
+    found = {(r.user_id, r.metric_name, r.timestamp): r.value for r in rows}
+    assert len(found) == len(rows)
+    return {(user, name): value for (user, name, _), value in found.items()}
+
+
+def test_a_delivery_replaces_all_that_older_ones_left(spark, tmp_path):
+    root, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    noon, day = dt.datetime(2025, 6, 1, 12), dt.timedelta(days=1)
+    stored = [
+        (1, noon, "spo2", "spo2.old", "1", noon), (1, noon + day, "spo2", "spo2.next_day", "1", noon), (1, noon, "hrv", "hrv.other_type", "1", noon),
+        (2, noon, "spo2", "spo2.other_user", "1", noon), (1, noon, "spo2", "spo2.newer", "1", noon + 9 * day), (1, dt.datetime(2025, 6, 2), "spo2", "spo2.midnight_after", "1", noon),
+    ]
+    readings(spark, stored).write.parquet(f"{root}/readings.parquet")
+    kept = {(1, "spo2.next_day"): "1", (1, "hrv.other_type"): "1", (2, "spo2.other_user"): "1", (1, "spo2.newer"): "1", (1, "spo2.midnight_after"): "1"}
+    older, newer = delivery('{"a": 1, "b": 1}', noon + day), delivery('{"b": 2}', noon + 2 * day)
+    expected = kept | {(1, "spo2.b"): '{"b":2}'}
+    assert ingested(spark, root, store, [older, newer]) == expected
+    assert ingested(spark, root, store, [newer, older, newer]) == expected, "again, in another order"
+    assert ingested(spark, root, store, [delivery("{}", noon + 3 * day), delivery("{broken", noon + 3 * day)]) == expected, "nothing to replace it with"
+    # From 22:00 UTC the day before until 22:00; the reading of noon on the day after stays.
+    shifted = delivery('{"c": 3}', noon + 4 * day, date="2025-06-02T00:00:00+02:00")
+    assert ingested(spark, root, store, [shifted]) == {k: v for k, v in expected.items() if k not in {(1, "spo2.next_day"), (1, "spo2.midnight_after")}} | {(1, "spo2.c"): '{"c":3}'}
+
+
+def test_a_date_can_lose_all_its_readings(spark, tmp_path):
+    root, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    readings(spark, [(1, dt.datetime(2025, 6, 2, 1), "spo2", "spo2.x", "1", T0)]).write.parquet(f"{root}/readings.parquet")
+    late = delivery('{"xValues": [["2025-06-04T10:00:00Z", 5]]}', T0 + dt.timedelta(days=9), date="2025-06-02")
+    found = ingested(spark, root, store, [late])
+    assert found == {(1, "spo2.x"): '{"value":5}'}
+    assert jobs.ingest_touched_dates(spark, root, store).select("date", "touched").collect() == [(dt.date(2025, 6, 4), False)]
+
+
+def test_touched_dates(spark, tmp_path):
+    root, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    at = dt.datetime(2025, 6, 1)
+    stored = [(1, at, "spo2", "spo2.a", '{"a":1}', T0), (1, at, "hrv", "hrv.x", "1", T0), (1, at - dt.timedelta(days=1), "hrv", "hrv.x", "1", T0)]
+    readings(spark, stored + stored).write.parquet(f"{root}/readings.parquet")
+    late = dt.datetime(2025, 6, 3)
+    deliveries = [delivery('{"a": 2, "b": 1}', late), delivery("7", late, date="2025-06-05"), delivery("[", late), delivery(None, late, kind="hrv")]
+    spark.createDataFrame(deliveries, PAYLOAD_SCHEMA).write.parquet(f"{root}/payloads.parquet")
+    run = lambda: sorted((r.date.day, *tuple(r)[1:]) for r in jobs.ingest_touched_dates(spark, root, store).collect())
+    assert run() == [(1, 2, 3, 1, 1, 1, True), (5, 0, 1, 1, 0, 0, True), (31, 1, 1, 0, 0, 1, False)]
+    assert run() == [(1, 3, 3, 0, 0, 3, False), (5, 1, 1, 0, 0, 1, False), (31, 1, 1, 0, 0, 1, False)]

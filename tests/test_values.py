@@ -1,12 +1,10 @@
-"""How values, times and constant series are read, and streams over tables of several files."""
+"""How values, times and constant series are read."""
 
 import datetime as dt
-import os
 
 from helpers import payloads, readings
 from pyspark.sql import functions as F
 
-from pulsefold import jobs
 from pulsefold.functions import jsonv as J
 from pulsefold.functions.pyformat import float_text
 from pulsefold.operators import accounts, daily, periods, shred
@@ -80,18 +78,3 @@ def test_registering_addresses_twice_keeps_ids(spark):
     ids = {r.email: r.id for r in accounts.account_ids(after, asked).collect()}
     assert ids["a@example.com"] == 5 and ids["A@example.com"] > 5 and len(ids) == 2
     assert accounts.register_users(after, asked, "2025-06-03 00:00:00").count() == 2
-
-
-def test_stream_reads_a_table_of_several_files_and_resumes(spark, tmp_path):
-    rows = [(u, DAY.replace(hour=h, minute=m), "heart_rate", "heart_rate.heartRate", f'{{"value": {60 + h}}}') for u in (1, 2) for h in (1, 2) for m in (0, 30)]
-    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
-    first = readings(spark, rows)
-    first.repartition(3).write.parquet(f"{root}/readings.parquet")
-    assert len([f for f in os.listdir(f"{root}/readings.parquet") if f.endswith(".parquet")]) == 3
-    hourly = jobs.stream_heart_rate_hourly(spark, root, as_of="2025-06-02 00:00:00", out=out)
-    assert {(r.user_id, r.bucket.hour, r.samples) for r in hourly.collect()} == {(u, h, 2) for u in (1, 2) for h in (1, 2)}
-    more = [(1, DAY.replace(hour=2, minute=45), "heart_rate", "heart_rate.heartRate", '{"value": 90}')]
-    readings(spark, more).write.mode("append").parquet(f"{root}/readings.parquet")
-    again = {(r.user_id, r.bucket.hour): r for r in jobs.stream_heart_rate_hourly(spark, root, as_of="2025-06-02 00:00:00", out=out).collect()}
-    assert again[1, 2].samples == 3 and again[1, 2].max_hr == 90 and again[2, 2].samples == 2
-    assert len(os.listdir(f"{out}/rollup")) == 2
