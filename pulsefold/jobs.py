@@ -660,14 +660,26 @@ def refresh_user_analytics(spark, root, as_of=AS_OF, out=None):
     return documents.rows()
 
 
-def backfill_user_analytics(spark, root, first="2026-06-08", last="2026-09-29"):
-    """Documents for every day of a date range in one job (written by as_of date)."""
-    from pulsefold.plans.refresh import backfill_documents
-    from pulsefold.session import run_dir
+def daily_metrics_history(spark, root, out=None):
+    """Every user's daily metrics for the whole span, written by date for backfills to read."""
+    from pulsefold.plans.history import daily_history
+
+    out = _folder(spark, "history", out)
+    history = daily_history(_readings(spark, root))
+    history.repartitionByRange("date", "user_id").write.mode("overwrite").partitionBy("date").parquet(out)
+    return spark.read.schema(history.schema).parquet(out).select(*history.columns)
+
+
+def backfill_user_analytics(spark, root, first="2026-06-08", last="2026-09-29", history=None):
+    """Documents for every day of a date range in one job (written by as_of date).
+
+    They come from the daily metrics' history, which is stored first unless given.
+    """
+    from pulsefold.plans.history import backfill_documents
 
-    out = run_dir(spark, "backfill")
-    docs = backfill_documents(_readings(spark, root), first, last)
-    docs.withColumn("as_of_date", F.to_date("as_of")).write.mode("overwrite").partitionBy("as_of_date").parquet(out)
+    docs = backfill_documents(history or daily_metrics_history(spark, root), first, last)
+    out = _folder(spark, "backfill")
+    docs.withColumn("as_of_date", F.to_date("as_of")).write.partitionBy("as_of_date").parquet(out)
     return spark.read.parquet(out).drop("as_of_date")
 
 

@@ -177,16 +177,19 @@ def _earliest(value_col: str) -> Column:
     return F.min_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col("f_order")))
 
 
-def daily_metrics_from_rows(rows: DataFrame, keys: list[str] | None = None, order_col: str = "last_ts") -> DataFrame:
+def daily_metrics_from_rows(rows: DataFrame, keys: list[str] | None = None, order_col: str = "last_ts", all_days: bool = False) -> DataFrame:
     """The fourteen daily metrics from per-day reading rows.
 
     ``rows`` holds ``user_id, date, data_type, metric_name, value`` and the
     precedence column ``order_col`` (``last_ts`` for first-of-day rows,
     ``timestamp`` when every sample counts).  ``keys`` are extra grouping
-    columns such as the analysis window.
+    columns such as the analysis window.  With ``all_days``, days that only have readings
+    of other types are there too, without any metric.
     """
     keys = list(keys or [])
-    feats = _row_features(rows.filter(F.col("data_type").isin(*DAILY_TYPES)), order_col)
+    feeds = F.col("data_type").isin(*DAILY_TYPES)
+    rows = rows.withColumn("value", F.when(feeds, F.col("value"))) if all_days else rows.filter(feeds)
+    feats = _row_features(rows, order_col)
     has_steps = F.count_if(F.col("data_type") == "steps") > 0
     hr_n = F.sum("f_hr_n")
     agg = feats.groupBy(*keys, "user_id", "date").agg(

@@ -54,6 +54,11 @@ def metric_stats(daily: DataFrame, keys: list[str]) -> DataFrame:
         F.min_by("value", "date").alias("first_value"),
         F.max_by("value", "date").alias("last_value"),
     )
+    return fitted(agg, group)
+
+
+def fitted(agg: DataFrame, group: list[str]) -> DataFrame:
+    """Trend, its significance and the percent change from the centred sums and ends of each series."""
     has_trend = F.col("n") >= MIN_TREND_POINTS
     constant = F.col("min_value") == F.col("max_value")
     r = F.when(constant, F.lit(0.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
@@ -123,6 +128,11 @@ def _pair_sums(daily: DataFrame, keys: list[str]) -> DataFrame:
 
 def correlation_matrix(daily: DataFrame, stats: DataFrame, keys: list[str], min_periods: int = 3) -> DataFrame:
     """Pearson matrix over the metrics present in a window (both orders, diagonal)."""
+    return matrix_of(_pair_sums(daily, keys), stats, keys, min_periods)
+
+
+def matrix_of(pair_sums: DataFrame, stats: DataFrame, keys: list[str], min_periods: int = 3) -> DataFrame:
+    """The matrix from the centred sums of each unordered metric pair."""
     present = stats.select(*keys, "user_id", "metric")
     counts = present.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("m"))
     present = present.join(counts.filter(F.col("m") >= 2).drop("m"), [*keys, "user_id"], "left_semi")
@@ -130,7 +140,7 @@ def correlation_matrix(daily: DataFrame, stats: DataFrame, keys: list[str], min_
         present.withColumnRenamed("metric", "metric2"), [*keys, "user_id"]
     )
     r = pearson(F.col("cnt"), F.col("varies"), F.col("sxx"), F.col("syy"), F.col("sxy"), min_periods)
-    sums = _pair_sums(daily, keys).withColumn(
+    sums = pair_sums.withColumn(
         "correlation", F.when((F.col("m1") == F.col("m2")) & r.isNotNull(), F.lit(1.0)).otherwise(r)
     )
     idx = {m: i for i, m in enumerate(DAILY_METRICS)}
@@ -170,6 +180,11 @@ def analytics_documents(presence: DataFrame, daily: DataFrame, keys: list[str])
     shared_dir(daily.sparkSession)
     daily = daily.checkpoint(eager=True)
     stats = metric_stats(daily, keys).checkpoint(eager=True)
+    return assembled(presence, stats, correlation_matrix(daily, stats, keys), keys)
+
+
+def assembled(presence: DataFrame, stats: DataFrame, matrix: DataFrame, keys: list[str]) -> DataFrame:
+    """The documents from known statistics, which should be stored: they are read several times."""
     group = [*keys, "user_id"]
 
     def entry(key_col, value_col):
@@ -191,7 +206,6 @@ def analytics_documents(presence: DataFrame, daily: DataFrame, keys: list[str])
     change = metric_pct_change(stats, keys).select(
         *group, entry(F.concat("metric", F.lit("_pct_change")), F.col("pct_change").cast("variant")).alias("e")
     )
-    matrix = correlation_matrix(daily, stats, keys)
     rows = matrix.groupBy(*group, "metric1").agg(
         F.map_from_entries(F.collect_list(F.struct("metric2", "correlation"))).alias("row")
     )
