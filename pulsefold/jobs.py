@@ -75,11 +75,12 @@ def first_reading_per_day(spark, root):
 
 # ----- daily metrics -------------------------------------------------------
 
-def _daily(spark, root, intraday="first"):
-    cur = _current(spark, root)
+def _daily(spark, root, intraday="first", types=D.DAILY_TYPES):
+    """Daily metrics from readings of some data types; no others are read."""
+    cur = R.current_readings(_readings(spark, root).where(F.col("data_type").isin(*types)), with_raw=False)
     if intraday == "first":
-        return D.daily_metrics_from_rows(R.first_reading_per_day(cur), [], "last_ts")
-    return D.daily_metrics_from_rows(cur.withColumn("date", F.to_date("timestamp")), [], "timestamp")
+        return D.daily_metrics_from_rows(R.first_reading_per_day(cur), [], "last_ts", types=types)
+    return D.daily_metrics_from_rows(cur.withColumn("date", F.to_date("timestamp")), [], "timestamp", types=types)
 
 
 def daily_metrics(spark, root):
@@ -92,35 +93,35 @@ def daily_metrics_all_samples(spark, root):
     return D.daily_metrics_wide(_daily(spark, root, "all"))
 
 
-def _daily_column(spark, root, cols, not_null):
-    d = _daily(spark, root)
+def _daily_column(spark, root, types, cols, not_null):
+    d = _daily(spark, root, types=types)
     return d.filter(not_null).select("user_id", "date", *cols)
 
 
 def daily_steps(spark, root):
     """Daily step total: the greater of the stored interval count and the interval sum."""
-    return _daily_column(spark, root, ["steps"], F.col("steps").isNotNull())
+    return _daily_column(spark, root, ["steps"], ["steps"], F.col("steps").isNotNull())
 
 
 def daily_avg_hr(spark, root):
     """Daily average heart rate from each series' first sample of the day."""
-    return _daily_column(spark, root, ["avg_hr"], F.col("avg_hr").isNotNull())
+    return _daily_column(spark, root, ["heart_rate"], ["avg_hr"], F.col("avg_hr").isNotNull())
 
 
 def daily_resting_hr(spark, root):
     """Daily resting heart rate, dedicated resting readings overriding summaries."""
-    return _daily_column(spark, root, ["resting_hr"], F.col("resting_hr").isNotNull())
+    return _daily_column(spark, root, ["heart_rate", "resting_hr"], ["resting_hr"], F.col("resting_hr").isNotNull())
 
 
 def daily_sleep(spark, root):
     """Nightly sleep duration and deep sleep in hours."""
-    return _daily_column(spark, root, ["sleep_duration", "deep_sleep"],
+    return _daily_column(spark, root, ["sleep"], ["sleep_duration", "deep_sleep"],
                          F.col("sleep_duration").isNotNull() | F.col("deep_sleep").isNotNull())
 
 
 def daily_stress(spark, root):
     """Daily average stress, pooling summaries with the first stress sample."""
-    return _daily_column(spark, root, ["avg_stress"], F.col("avg_stress").isNotNull())
+    return _daily_column(spark, root, ["stress"], ["avg_stress"], F.col("avg_stress").isNotNull())
 
 
 def daily_hrv(spark, root):
@@ -129,22 +130,22 @@ def daily_hrv(spark, root):
     cond = None
     for c in cols:
         cond = F.col(c).isNotNull() if cond is None else cond | F.col(c).isNotNull()
-    return _daily_column(spark, root, cols, cond)
+    return _daily_column(spark, root, ["hrv"], cols, cond)
 
 
 def daily_primary_hrv(spark, root):
     """One headline HRV figure per user and day by a fixed order of preference."""
-    return _daily_column(spark, root, ["avg_hrv"], F.col("avg_hrv").isNotNull())
+    return _daily_column(spark, root, ["hrv"], ["avg_hrv"], F.col("avg_hrv").isNotNull())
 
 
 def daily_body_battery(spark, root):
     """Daily average energy level (body battery)."""
-    return _daily_column(spark, root, ["avg_body_battery"], F.col("avg_body_battery").isNotNull())
+    return _daily_column(spark, root, ["body_battery"], ["avg_body_battery"], F.col("avg_body_battery").isNotNull())
 
 
 def daily_spo2(spark, root):
     """Daily average blood-oxygen saturation."""
-    return _daily_column(spark, root, ["avg_spo2"], F.col("avg_spo2").isNotNull())
+    return _daily_column(spark, root, ["spo2"], ["avg_spo2"], F.col("avg_spo2").isNotNull())
 
 
 # ----- period statistics ---------------------------------------------------

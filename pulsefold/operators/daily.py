@@ -66,11 +66,12 @@ def _col_name(key: str) -> str:
     return "k_" + key
 
 
-def _row_features(rows: DataFrame, order_col: str) -> DataFrame:
+def _row_features(rows: DataFrame, order_col: str, types: list[str]) -> DataFrame:
     """Per-row contributions of every metric family (narrow, no shuffle).
 
     Built as a chain of projections so each parsed value and each looked-up
-    key is computed once and then referenced by name.
+    key is computed once and then referenced by name.  Only keys of the given data
+    types are looked up.
     """
     base = [c for c in rows.columns if c != "value"]
     dtype = F.col("data_type")
@@ -87,8 +88,9 @@ def _row_features(rows: DataFrame, order_col: str) -> DataFrame:
     all_keys = sorted({k for keys in TYPE_KEYS.values() for k in keys})
     lookups = []
     for key in all_keys:
-        types = [t for t, keys in TYPE_KEYS.items() if key in keys]
-        lookups.append(F.when(dtype.isin(*types), J.get(F.col("obj"), key)).alias(_col_name(key)))
+        readers = [t for t in types if key in TYPE_KEYS[t]]
+        found = F.when(dtype.isin(*readers), J.get(F.col("obj"), key)) if readers else F.lit(None).cast("variant")
+        lookups.append(found.alias(_col_name(key)))
     keyed = parsed.select(*base, *lookups)
     flags = [J.truthy(F.col(_col_name(k))).alias("t_" + k) for k in all_keys]
     keyed = keyed.select(*base, *[F.col(_col_name(k)) for k in all_keys], *flags)
@@ -177,19 +179,20 @@ def _earliest(value_col: str) -> Column:
     return F.min_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col("f_order")))
 
 
-def daily_metrics_from_rows(rows: DataFrame, keys: list[str] | None = None, order_col: str = "last_ts", all_days: bool = False) -> DataFrame:
+def daily_metrics_from_rows(rows: DataFrame, keys: list[str] | None = None, order_col: str = "last_ts", all_days: bool = False, types: list[str] = DAILY_TYPES) -> DataFrame:
     """The fourteen daily metrics from per-day reading rows.
 
     ``rows`` holds ``user_id, date, data_type, metric_name, value`` and the
     precedence column ``order_col`` (``last_ts`` for first-of-day rows,
     ``timestamp`` when every sample counts).  ``keys`` are extra grouping
     columns such as the analysis window.  With ``all_days``, days that only have readings
-    of other types are there too, without any metric.
+    of other types are there too, without any metric.  ``types`` limits the work to
+    metrics that come from some data types only.
     """
     keys = list(keys or [])
-    feeds = F.col("data_type").isin(*DAILY_TYPES)
+    feeds = F.col("data_type").isin(*types)
     rows = rows.withColumn("value", F.when(feeds, F.col("value"))) if all_days else rows.filter(feeds)
-    feats = _row_features(rows, order_col)
+    feats = _row_features(rows, order_col, types)
     has_steps = F.count_if(F.col("data_type") == "steps") > 0
     hr_n = F.sum("f_hr_n")
     agg = feats.groupBy(*keys, "user_id", "date").agg(

@@ -1,11 +1,11 @@
 """Shredding vendor deliveries (JSON payloads) into reading rows.
 
 One delivery (user, requested date, data type, fetch time, payload) becomes
-many readings.  The whole shred is *narrow*: every delivery is turned into
-an array of rows with higher-order functions on its parsed document, the
-array is de-duplicated in place, and one ``explode`` emits the rows.  No
-shuffle, so the cost is linear in the payload bytes and a hot account's
-deliveries spread over all tasks like any other.
+many readings.  Repeated deliveries are dropped first, which takes the only
+shuffle.  Then every delivery is turned into an array of rows with higher-order
+functions on its parsed document, the array is de-duplicated in place, and one
+``explode`` emits the rows.  The cost is linear in the payload bytes, and a busy
+account's deliveries spread over all tasks like any other.
 
 Rows without a time of their own (summaries, list items) get the delivery's
 base time with the microsecond field set to a running ordinal, in branch
@@ -83,8 +83,7 @@ def delivery_rows(payloads: DataFrame, max_items: int = MAX_LIST_ITEMS) -> DataF
     """Per usable delivery: an array of shredded rows (before explode).
 
     Returns the delivery columns plus ``raw_data``, ``base_time`` and
-    ``rows``: array<struct<branch, metric_name, value, ts, seq>>, already
-    de-duplicated so a repeated (timestamp, metric_name) keeps the later row.
+    ``rows``: array<struct<branch, metric_name, value, own_ts, rel, after_fixed, seq>>.
     """
     dtype = F.col("data_type")
     src = payloads.filter(F.col("payload").isNotNull()).dropDuplicates(DELIVERY)
@@ -224,28 +223,41 @@ def delivery_rows(payloads: DataFrame, max_items: int = MAX_LIST_ITEMS) -> DataF
 def shred_payloads(payloads: DataFrame, max_items: int = MAX_LIST_ITEMS, with_branch: bool = False) -> DataFrame:
     """All reading rows of every usable delivery.
 
-    A repeated (timestamp, metric_name) within one delivery keeps the later
-    row; that de-duplication is one hash aggregate on the delivery and row key.
+    A repeated (timestamp, metric_name) within one delivery keeps the later row: the
+    delivery's rows go into a map in their order, where the last entry of a key wins.
     """
     d = delivery_rows(payloads, max_items)
-    exploded = d.select(*DELIVERY, "base_time", "raw_data", "n_fixed", F.explode("rows").alias("r"))
     micro0 = F.unix_micros(F.date_trunc("second", F.col("base_time")))
-    ordinal = F.col("r.rel") + F.when(F.col("r.after_fixed"), F.col("n_fixed")).otherwise(F.lit(0).cast("bigint"))
-    ts = F.coalesce(F.col("r.own_ts"), F.timestamp_micros(micro0 + ordinal % F.lit(1000000)))
-    rows = exploded.select(
-        *DELIVERY, ts.alias("timestamp"), F.col("r.metric_name").alias("metric_name"),
-        F.struct(F.col("r.seq").alias("seq"), F.col("r.value").alias("value"), F.col("r.branch").alias("branch")).alias("x"),
-        "raw_data",
+
+    def entry(r):
+        ordinal = r["rel"] + F.when(r["after_fixed"], F.col("n_fixed")).otherwise(F.lit(0).cast("bigint"))
+        ts = F.coalesce(F.unix_micros(r["own_ts"]), F.col("micro0") + ordinal % F.lit(1000000))
+        row = F.struct(ts.alias("micros"), r["metric_name"].alias("metric_name"), r["value"].alias("value"), r["branch"].alias("branch"))
+        return F.struct(F.concat(ts.cast("string"), F.lit(" "), r["metric_name"]).alias("key"), row.alias("row"))
+
+    in_order = F.array_sort("rows", lambda x, y: F.signum(x["seq"] - y["seq"]).cast("int"))
+    ordered = F.when(F.exists("rows", lambda r: r["after_fixed"]), in_order).otherwise(F.col("rows"))
+    d = d.select(*DELIVERY, "raw_data", "n_fixed", micro0.alias("micro0"), ordered.alias("rows"))
+    d = d.select(*DELIVERY, "raw_data", F.map_from_entries(F.transform("rows", entry)).alias("rows"))
+    out = d.select(*DELIVERY, "raw_data", F.explode(F.map_values("rows")).alias("r")).select(
+        *DELIVERY, F.timestamp_micros("r.micros").alias("timestamp"), "r.metric_name", "r.value", "raw_data", "r.branch"
     )
-    out = rows.groupBy(*DELIVERY, "timestamp", "metric_name").agg(
-        F.max("x").alias("x"), F.first("raw_data").alias("raw_data")
-    ).select(*DELIVERY, "timestamp", "metric_name", F.col("x.value").alias("value"), "raw_data", F.col("x.branch").alias("branch"))
     return out if with_branch else out.drop("branch")
 
 
+#: Deliveries that can hold rows of a branch: their data type, and how their text begins.
+BRANCH_SOURCES = {
+    "scalar": (None, r"^\s*\{"), "hrv_summary": ("hrv", r"^\s*\{"), "hrv_reading": ("hrv", r"^\s*\{"), "sleep": ("sleep", r"^\s*\{"),
+    "series": (None, r"^\s*\{"), "list": (None, r"^\s*\["), "value": (None, r"^\s*[^\s\[{]"),
+}
+
+
 def shred_branch(payloads: DataFrame, branch: str, max_items: int = MAX_LIST_ITEMS) -> DataFrame:
-    """Rows of one branch of the shred, with the timestamps of the full shred."""
-    return shred_payloads(payloads, max_items, with_branch=True).filter(F.col("branch") == branch).drop("branch")
+    """Rows of one branch of the shred, with the timestamps of the full shred; other deliveries aren't parsed."""
+    data_type, begins = BRANCH_SOURCES[branch]
+    source = payloads.where(F.col("payload").rlike(begins))
+    source = source if data_type is None else source.where(F.col("data_type") == data_type)
+    return shred_payloads(source, max_items, with_branch=True).filter(F.col("branch") == branch).drop("branch")
 
 
 def shred_flat(payloads: DataFrame) -> DataFrame:

@@ -58,19 +58,20 @@ def annotate(rows: DataFrame, rules: DataFrame) -> DataFrame:
     exact = F.get(F.filter("rules", lambda r: r["rule_key"] == F.col("candidate")), F.lit(0))
     within = F.get(F.filter("rules", lambda r: name.contains(r["rule_key"])), F.lit(0))
     s2 = s1.select(*base, "v0", "v", F.col("rules").isNotNull().alias("ruled"), json_ok.alias("json_ok"), F.coalesce(exact, within).alias("rule"))
+    s2 = s2.withColumn("under_rule", F.when(F.col("rule").isNotNull(), F.col("v")))  # most readings have no rule: nothing is looked up in them
 
     # Checked value: the rule's path, else rule key, "value", the sole key, or the whole value.
-    obj_map = F.try_variant_get("v", "$", "map<string,variant>")
+    obj_map = F.try_variant_get("under_rule", "$", "map<string,variant>")
     rule = lambda field: F.col(f"rule.{field}")
     s3 = s2.select(
         *base, "v0", "v", "ruled", "json_ok", rule("rule_key"), rule("min_value"), rule("max_value"), rule("expected_types"),
         F.coalesce(rule("required"), F.lit(False)).alias("required"), rule("path").isNotNull().alias("has_path"),
-        F.try_variant_get("v", F.coalesce(rule("path"), rule("own_path")), "variant").alias("by_key"),
-        J.get(F.col("v"), "value").alias("by_value"),
+        F.try_variant_get("under_rule", F.coalesce(rule("path"), rule("own_path")), "variant").alias("by_key"),
+        J.get(F.col("under_rule"), "value").alias("by_value"),
         F.when(F.size(obj_map) == 1, F.map_values(obj_map)[0]).alias("sole"),
-        J.is_object(F.col("v")).alias("is_obj"),
+        J.is_object(F.col("under_rule")).alias("is_obj"), "under_rule",
     )
-    checked = F.when(F.col("has_path"), F.col("by_key")).when(F.col("is_obj"), F.coalesce("by_key", "by_value", "sole", "v")).otherwise(F.col("v"))
+    checked = F.when(F.col("has_path"), F.col("by_key")).when(F.col("is_obj"), F.coalesce("by_key", "by_value", "sole", "under_rule")).otherwise(F.col("under_rule"))
     s4 = s3.select(*base, "v0", "v", "ruled", "json_ok", "rule_key", "min_value", "max_value", "required",
                    "expected_types", checked.alias("checked"))
     s4 = s4.select("*", J.kind(F.col("checked")).alias("checked_kind"), J.number(F.col("checked")).alias("x"),

@@ -7,13 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on: UTC days, adaptive execution, JSON objects
-#: whose repeated keys keep the last value (as JSON parsers usually do).
+#: Settings every job relies on: UTC days, adaptive execution, JSON objects and
+#: maps whose repeated keys keep the last value (as JSON parsers usually do).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
