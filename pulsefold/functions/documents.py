@@ -6,8 +6,6 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from pulsefold.functions.text import snake_case_py
-
 LEAVES = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("leaf", T.StringType())]))
 
 
@@ -30,7 +28,7 @@ def flatten_text(text):
     return [{"path": p, "leaf": v} for p, v in out.items()]
 
 
-def normalize_keys(doc, fn=snake_case_py):
+def normalize_keys(doc, fn):
     """Rename every object key with ``fn``; a later key wins on a collision."""
     if isinstance(doc, dict):
         out = {}
@@ -46,9 +44,13 @@ def _flatten(texts: pd.Series) -> pd.Series:
     return pd.Series([flatten_text(t) for t in texts])
 
 
-def _normalize(texts: pd.Series) -> pd.Series:
-    return pd.Series([json.dumps(normalize_keys(json.loads(t))) for t in texts])
+def rename_udf(fn):
+    """Rewrites every object key of a JSON text with ``fn``."""
+
+    def rename(texts: pd.Series) -> pd.Series:
+        return pd.Series([json.dumps(normalize_keys(json.loads(t), fn)) for t in texts], dtype=object)
+
+    return pandas_udf(rename, T.StringType())
 
 
 flatten_udf = pandas_udf(_flatten, LEAVES)
-normalize_udf = pandas_udf(_normalize, T.StringType())

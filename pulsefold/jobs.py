@@ -93,6 +93,18 @@ def daily_metrics_all_samples(spark, root):
     return D.daily_metrics_wide(_daily(spark, root, "all"))
 
 
+def daily_metrics_flat(spark, root, table="payloads"):
+    """Daily metrics from flat-layout readings, as the flat shredder makes them from the deliveries in ``table``."""
+    from pulsefold.operators.shred import shred_flat as flat
+
+    return D.daily_metrics_flat(flat(read_table(spark, root, table)))
+
+
+def daily_metrics_flat_layout(spark, root):
+    """The same for the archived deliveries of the whole span."""
+    return daily_metrics_flat(spark, root, "payload_archive")
+
+
 def _daily_column(spark, root, types, cols, not_null):
     d = _daily(spark, root, types=types)
     return d.filter(not_null).select("user_id", "date", *cols)
@@ -496,6 +508,18 @@ def normalize_json_keys(spark, root):
     return normalize(_payloads(spark, root))
 
 
+def squeezed_key(key):
+    """Example renaming: spellings that differ in case and underscores become one."""
+    return key.lower().replace("_", "")
+
+
+def rename_json_keys(spark, root, rename=squeezed_key):
+    """Every key of every delivery rewritten by a function that the caller supplies."""
+    from pulsefold.operators.documents import rename_json_keys as renamed
+
+    return renamed(_payloads(spark, root), rename)
+
+
 def payload_coverage(spark, root, as_of="2026-09-28", days_back=7):
     """Fetch grid: per account, recent day and data type, whether a payload landed."""
     from pulsefold.operators.accounts import payload_coverage as coverage

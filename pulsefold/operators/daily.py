@@ -241,3 +241,22 @@ def respiration_daily(readings: DataFrame) -> DataFrame:
 
     days = first.groupBy("user_id", "date").agg(*(figure(key).alias(name) for name, key in keys.items()))
     return days.where("waking is not null or sleeping is not null")
+
+
+def daily_metrics_flat(flat_rows: DataFrame) -> DataFrame:
+    """Daily metrics from readings in the flat layout: bare names with bare values, all at midnight.
+
+    ``flat_rows`` is from ``shred_flat``; the row fetched last counts.  A value that is no
+    object is read as if it stood under the reading's name.  Of several names that set
+    the same metric, the first in string order does.  A number named ``steps`` counts like
+    the stored number of step intervals.
+    """
+    key = ["user_id", "timestamp", "data_type", "metric_name"]
+    newest = flat_rows.groupBy(*key).agg(F.max(F.struct("fetched_at", "value")).alias("row")).select(*key, "row.value", F.try_parse_json("row.value").alias("v"))
+    is_count = (F.col("data_type") == "steps") & (F.col("metric_name") == "steps") & J.kind("v").isin("int", "float")
+    named = F.to_json(F.create_map(F.when(is_count, F.lit("count")).otherwise(F.col("metric_name")), F.col("v")))
+    rows = newest.select(
+        "user_id", F.to_date("timestamp").alias("date"), "data_type", F.when(is_count, F.lit("steps.count")).otherwise(F.col("metric_name")).alias("metric_name"),
+        F.when(J.is_object("v"), F.col("value")).otherwise(named).alias("value"), F.col("metric_name").alias("name"),
+    )
+    return daily_metrics_wide(daily_metrics_from_rows(rows, [], "name"))

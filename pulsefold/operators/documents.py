@@ -7,10 +7,12 @@ still partitions the documents and runs the helpers in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.functions.text import snake_case
+from pulsefold.functions.text import snake_case, snake_case_py
 from pulsefold.operators.shred import DELIVERY
 
 
@@ -38,7 +40,14 @@ def snake_case_keys(readings: DataFrame) -> DataFrame:
 
 def normalize_json_keys(payloads: DataFrame) -> DataFrame:
     """Each document with every object key at every depth in snake_case."""
-    from pulsefold.functions.documents import normalize_udf
+    return rename_json_keys(payloads, snake_case_py).withColumnRenamed("renamed", "normalized")
 
-    d = distinct_documents(payloads)
-    return d.select(*DELIVERY, normalize_udf(F.col("payload")).alias("normalized"))
+
+def rename_json_keys(payloads: DataFrame, rename: Callable[[str], str]) -> DataFrame:
+    """Each document with every object key at every depth renamed by a function of the caller's.
+
+    Where two keys of an object get the same name, the later one's value stays.
+    """
+    from pulsefold.functions.documents import rename_udf
+
+    return distinct_documents(payloads).select(*DELIVERY, rename_udf(rename)(F.col("payload")).alias("renamed"))
