@@ -215,6 +215,6 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, id_col: str = "
     firsts = firsts.join(counts, F.col("first") == counts["id"], "left").join(roots, F.col("first") == F.col("node"), "left")
     firsts = firsts.select("same", (F.coalesce("links", F.lit(0)) + F.col("others")).alias("n_links"), F.coalesce("root", "first").alias("component"))
     linked = same.join(firsts, "same").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
-    own = vectors.select(id_col, F.col(id_col).cast("long").alias("id"))
+    own = vectors.select(F.col(id_col).alias("own_id"), F.col(id_col).cast("long").alias("id"))
     component = F.coalesce("component", "id")
-    return own.join(linked, "id", "left").select(id_col, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    return own.join(linked, "id", "left").select(F.col("own_id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))

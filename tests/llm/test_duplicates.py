@@ -53,6 +53,11 @@ def test_vector_links_match_all_pairs(spark, block_rows):
     assert all(r.kept == (i == root[i]) for i, r in found.items())
 
 
+def test_an_id_column_of_any_name(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0)], "id bigint, embedding array<float>, label int")
+    assert [tuple(r) for r in embeddings.near_duplicates(rows, id_col="id").orderBy("id").collect()] == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_no_vectors(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
 
