@@ -55,14 +55,11 @@ def test_stream_ingest_equals_batch(spark, root):
     assert batch.exceptAll(stream).count() == 0
 
 
-def test_ingest_is_idempotent(spark, root):
-    from pulsefold.plans.ingest import ingest
-    from pulsefold.sources.tables import read_table
-
-    payloads = read_table(spark, root, "payloads")
-    once = ingest(read_table(spark, root, "readings"), payloads)
-    twice = ingest(once, payloads)
-    assert once.exceptAll(twice).count() == 0 and twice.count() == once.count()
+def test_ingest_is_idempotent(spark, root, tmp_path):
+    store = str(tmp_path / "readings")
+    once = sorted(map(str, jobs.ingest_payloads(spark, root, store).collect()))
+    assert jobs.ingest_touched_dates(spark, root, store).where("touched").count() == 0
+    assert sorted(map(str, jobs.ingest_payloads(spark, root, store).collect())) == once
 
 
 def test_validation_report_row(spark, root):
