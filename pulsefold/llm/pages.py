@@ -255,7 +255,7 @@ def fit(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
 
 
 #: Names that get a weight of their own; all others share one.
-KNOWN = VOID | INLINE | HEADINGS | ASIDE | MAIN | LISTS | frozenset([*PRIOR, *ENDS, "pre", "blockquote", "figure", "figcaption", "tbody", "thead", "hr", "center", "address", "details", "summary"])
+KNOWN = VOID | INLINE | HEADINGS | ASIDE | MAIN | LISTS | frozenset([*PRIOR, *ENDS, "p", "pre", "blockquote", "figure", "figcaption", "tbody", "thead", "hr", "center", "address", "details", "summary"])
 
 
 def weights_of(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
