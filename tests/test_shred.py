@@ -1,7 +1,10 @@
 import datetime as dt
+import json
+from random import Random
 
 from pulsefold.operators import shred as S
-from tests.helpers import payloads
+from pulsefold.session import configure
+from tests.helpers import DAY, FETCHED, payloads
 
 MID = dt.datetime(2025, 6, 1)
 
@@ -84,3 +87,13 @@ def test_bare_payload_and_dates(spark):
 def test_repeated_delivery_counts_once(spark):
     df = payloads(spark, [("spo2", "97"), ("spo2", "97")])
     assert S.shred_payloads(df).count() == 1
+
+
+def test_a_file_holds_the_text_of_a_delivery_once(spark, tmp_path):
+    configure(spark)
+    random = Random(5)
+    texts = [json.dumps({"note": random.randbytes(50_000).hex(), "xValues": [[1_748_800_000 + i, i] for i in range(50)]}) for _ in range(20)]
+    rows = S.shred_payloads(payloads(spark, [(user, DAY, "stress", text, FETCHED) for user, text in enumerate(texts)]))
+    rows.coalesce(1).write.parquet(f"{tmp_path}/rows")
+    size = sum(p.stat().st_size for p in tmp_path.rglob("*.parquet"))
+    assert size < 3 * sum(map(len, texts)), "1020 rows carry 20 texts"
