@@ -120,3 +120,16 @@ def test_touched_dates(spark, tmp_path):
     run = lambda: sorted((r.date.day, *tuple(r)[1:]) for r in jobs.ingest_touched_dates(spark, root, store).collect())
     assert run() == [(1, 2, 3, 1, 1, 1, True), (5, 0, 1, 1, 0, 0, True), (31, 1, 1, 0, 0, 1, False)]
     assert run() == [(1, 3, 3, 0, 0, 3, False), (5, 1, 1, 0, 0, 1, False), (31, 1, 1, 0, 0, 1, False)]
+
+
+def test_the_text_of_a_delivery_is_stored_once(spark, tmp_path):
+    root, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    readings(spark, [(1, T0, "spo2", "spo2.kept", "1", T0)]).write.parquet(f"{root}/readings.parquet")
+    samples = ", ".join(f'["2025-06-0{1 + i % 2}T10:00:{i:02d}Z", {i}]' for i in range(40))
+    first, second = (f'{{"xValues": [{samples}], "n": {n}}}' for n in (1, 2))
+    found = [r for fetched in (2, 3, 3) for r in [ingested(spark, root, store, [delivery((first, second)[fetched - 2], T0 + fetched * dt.timedelta(days=1))], replace=False)]]
+    assert found[1] == found[2]
+    table = S.readings_table(spark, store)
+    assert sorted(r.raw_data for r in table.rows().collect() if r.raw_data) == [second] * 41
+    assert sorted(r.raw_data for r in table._texts().collect()) == [first, second]
+    assert "raw_data" not in table.read().columns
