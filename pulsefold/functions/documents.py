@@ -1,12 +1,15 @@
 """Per-document JSON walkers used by the document transforms."""
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-LEAVES = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("leaf", T.StringType())]))
+#: Leaves that a task holds at once, besides those of a single document.
+LEAVES_AT_ONCE = 20_000
 
 
 def leaves(doc, path=""):
@@ -21,11 +24,26 @@ def leaves(doc, path=""):
         yield path, doc
 
 
-def flatten_text(text):
-    out = {}
-    for path, value in leaves(json.loads(text)):
-        out[path] = json.dumps(value)
-    return [{"path": p, "leaf": v} for p, v in out.items()]
+def flatten_text(text: str) -> dict[str, str]:
+    """Leaf JSON by path; of leaves with the same path the last one stays."""
+    return {path: json.dumps(value) for path, value in leaves(json.loads(text))}
+
+
+def flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch once per leaf of the document in their last column, with path and leaf in its place."""
+    for batch in batches:
+        own, documents = batch.columns[:-1], batch.column(batch.num_columns - 1)
+        names = [*batch.schema.names[:-1], "path", "leaf"]
+        rows, paths, found = [], [], []
+        for i in range(batch.num_rows):
+            document = flatten_text(documents[i].as_py())
+            rows += [i] * len(document)
+            paths += document.keys()
+            found += document.values()
+            if len(rows) >= LEAVES_AT_ONCE or i == batch.num_rows - 1:
+                repeated = [column.take(pa.array(rows, pa.int64())) for column in own]
+                yield pa.RecordBatch.from_arrays([*repeated, pa.array(paths, pa.string()), pa.array(found, pa.string())], names)
+                rows, paths, found = [], [], []
 
 
 def normalize_keys(doc, fn):
@@ -40,10 +58,6 @@ def normalize_keys(doc, fn):
     return doc
 
 
-def _flatten(texts: pd.Series) -> pd.Series:
-    return pd.Series([flatten_text(t) for t in texts])
-
-
 def rename_udf(fn):
     """Rewrites every object key of a JSON text with ``fn``."""
 
@@ -51,6 +65,3 @@ def rename_udf(fn):
         return pd.Series([json.dumps(normalize_keys(json.loads(t), fn)) for t in texts], dtype=object)
 
     return pandas_udf(rename, T.StringType())
-
-
-flatten_udf = pandas_udf(_flatten, LEAVES)

@@ -1,8 +1,8 @@
 """Generic JSON document transforms: flatten to leaves, snake_case keys.
 
 Documents nest to any depth, so these walk each document in a small
-per-document Python helper run inside Arrow-batched pandas UDFs; Spark
-still partitions the documents and runs the helpers in parallel.
+per-document Python helper run on Arrow batches; Spark still partitions the
+documents and runs the helpers in parallel.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsefold.functions.text import snake_case, snake_case_py
 from pulsefold.operators.shred import DELIVERY
@@ -24,12 +25,11 @@ def distinct_documents(payloads: DataFrame) -> DataFrame:
 
 def flatten_json(payloads: DataFrame) -> DataFrame:
     """Every leaf of every document as (path, leaf JSON)."""
-    from pulsefold.functions.documents import flatten_udf
+    from pulsefold.functions.documents import flatten_batches
 
-    d = distinct_documents(payloads)
-    return d.select(*DELIVERY, F.explode(flatten_udf(F.col("payload"))).alias("e")).select(
-        *DELIVERY, F.col("e.path").alias("path"), F.col("e.leaf").alias("leaf")
-    )
+    d = distinct_documents(payloads).select(*DELIVERY, "payload")
+    leaf = T.StructType([*d.schema.fields[:-1], T.StructField("path", T.StringType()), T.StructField("leaf", T.StringType())])
+    return d.mapInArrow(flatten_batches, leaf)
 
 
 def snake_case_keys(readings: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
+
+from pulsefold.functions import documents as walkers
 from pulsefold.operators import daily, documents, shred, timeseries
 from tests.helpers import FETCHED, payloads, readings
 
@@ -20,6 +23,14 @@ def test_leaves_have_paths(spark):
     assert {r.path: json.loads(r.leaf) for r in rows} == {"a.b[0]": 1, "a.b[1].c": None, "d": "x"}
 
 
+def test_leaves_come_in_parts(monkeypatch):
+    monkeypatch.setattr(walkers, "LEAVES_AT_ONCE", 100)
+    batch = pa.RecordBatch.from_pydict({"user_id": [*range(50)], "payload": [json.dumps([*range(30)])] * 49 + ["[]"]})
+    parts = [*walkers.flatten_batches(iter([batch]))]
+    assert max(p.num_rows for p in parts) <= 120
+    assert [tuple(r.values()) for p in parts for r in p.to_pylist()] == [(u, f"[{i}]", str(i)) for u in range(49) for i in range(30)]
+
+
 def test_daily_metrics_of_the_flat_layout(spark):
     later = FETCHED + dt.timedelta(hours=1)
     rows = [
