@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from pulsefold.llm.common import stored
+from pulsefold.llm.common import slices, stored
 
 #: How the vocabulary's byte-level model splits a text into pieces before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids one Python worker remembers (about 250 MB); later ones are worked out each time.
-REMEMBERED_WORDS = 1_000_000
+#: Characters of a text that are tokenized at once, which bounds the memory that a long text takes.
+STRETCH = 1 << 16
 
+_SLICE_BYTES = 1 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -37,15 +37,14 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class WordIds(dict):
-    """Token ids (little-endian 32-bit) of a word and the space before it, worked out on first use.
+class WordIds:
+    """Token ids (little-endian 32-bit) of texts.
 
     The model never merges across a single space between two visible characters,
-    so a text's ids are its words' ids one after the other.
+    so a long text's ids are those of its stretches between such spaces, one after the other.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         self.reference = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
@@ -54,20 +53,16 @@ class WordIds(dict):
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in self.special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
-
     def of(self, text: str) -> bytes:
         """The ids of a whole text, without added special tokens."""
         if any(t in text for t in self.special):
             return array("I", self.reference.encode(text, add_special_tokens=False).ids).tobytes()
-        runs = "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or _OTHER_SPACE.search(text)
-        words = _BETWEEN_WORDS.split(text) if runs else text.split(" ")
-        first = array("I", self.encoding.encode_ordinary(words[0])).tobytes()
-        return first + b"".join(map(self.__getitem__, words[1:]))
+        ids, start = array("I"), 0
+        while start + STRETCH < len(text) and (space := _BETWEEN_WORDS.search(text, start + STRETCH)):
+            ids.extend(self.encoding.encode_ordinary(text[start : space.start()]))
+            start = space.start()
+        ids.extend(self.encoding.encode_ordinary(text[start:]))
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -125,7 +120,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = word_ids(tokenizer).of
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text_col, _SLICE_BYTES)):
             rows: list[tuple[int, int, int, int, int]] = []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 ids = ids_of(text or "") + end

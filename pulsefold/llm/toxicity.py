@@ -28,7 +28,7 @@ BEGINNINGS, ENDING = (3, 4, 5, 6), 3
 #: Weight of a feature before training, and of one that training never met.
 UNSEEN = -1.0
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from array import array
 from collections import defaultdict
@@ -38,6 +39,25 @@ def test_word_by_word_ids_equal_the_tokenizer():
         assert array("I", own.of(text)).tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_texts_are_tokenized_in_stretches(monkeypatch):
+    reference, own, rng = Tokenizer.from_file(VOCABULARY), packing.word_ids(VOCABULARY), random.Random(2)
+    monkeypatch.setattr(packing, "STRETCH", 7)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "the", " ", "  ", "\n", "é", "12", "!", "'s", "\x1c", "日本"], k=rng.randint(0, 60)))
+        assert array("I", own.of(text)).tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_tokenizing_new_words_takes_no_lasting_memory():
+    own = packing.word_ids(VOCABULARY)
+    own.of("some words")
+    tracemalloc.start()
+    for i in range(300):
+        own.of(" ".join(f"word{i}x{j}" for j in range(100)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 500_000
+
+
 def test_packed_pieces_hold_every_document(spark):
     rng = random.Random(8)
     texts = [None, "", *(" ".join(rng.choices(["some", "words", "of", "a text"], k=rng.choice([3, 20, 90, 400]))) for _ in range(300))]
