@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from pulsefold import jobs
 from pulsefold.operators import readings as R
+from pulsefold.session import configure
 from pulsefold.sources import store as S
 from tests.helpers import PAYLOAD_SCHEMA, readings
 
@@ -68,6 +69,24 @@ def test_an_upsert_that_broke_off_is_repeated(spark, tmp_path):
     assert sorted((r.user_id, r.value) for r in table.rows().collect()) == [(0, "more"), (1, "kept"), (1, "more"), (2, "more")]
 
 
+def shuffles(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_stored_rows_are_shuffled_once(spark, tmp_path):
+    # Stands for readings of any number: a second shuffle would take the disk of all of them again.
+    rows = readings(spark, [(u, T0, "stress", "stress.stress", "1") for u in range(3)]).withColumn("date", F.to_date("timestamp"))
+    assert shuffles(S.merged(rows, rows, "date", ["user_id", "timestamp", "data_type", "metric_name"], ["created_at"])) == 1
+    assert shuffles(R.first_reading_per_day(R.current_readings(rows, dated=True))) == 1
+
+
+def test_an_ingest_leaves_no_shuffled_rows(spark, tmp_path):
+    S.readings_table(configure(spark), f"{tmp_path}/table").start(readings(spark, [(1, T0, "stress", "stress.stress", "1")]))
+    left = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size()
+    S.readings_table(spark, f"{tmp_path}/other").start(readings(spark, [(1, T0, "stress", "stress.stress", "1")]))
+    assert spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size() <= left
+
+
 def delivery(payload, fetched, date="2025-06-01", kind="spo2", user=1):
     return user, date, kind, payload, fetched
 
