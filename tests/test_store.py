@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -80,11 +81,15 @@ def test_stored_rows_are_shuffled_once(spark, tmp_path):
     assert shuffles(R.first_reading_per_day(R.current_readings(rows, dated=True))) == 1
 
 
-def test_an_ingest_leaves_no_shuffled_rows(spark, tmp_path):
-    S.readings_table(configure(spark), f"{tmp_path}/table").start(readings(spark, [(1, T0, "stress", "stress.stress", "1")]))
-    left = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size()
-    S.readings_table(spark, f"{tmp_path}/other").start(readings(spark, [(1, T0, "stress", "stress.stress", "1")]))
-    assert spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size() <= left
+def test_storing_rows_leaves_no_shuffled_ones(spark, tmp_path):
+    disk = configure(spark).sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    left = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = left()
+    S.readings_table(spark, f"{tmp_path}/table").start(readings(spark, [(1, T0, "stress", "stress.stress", "1")]))
+    until = time.time() + 5
+    while left() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not left() - before
 
 
 def delivery(payload, fetched, date="2025-06-01", kind="spo2", user=1):
